@@ -52,7 +52,7 @@ def clean_pipeline(raw: DataFrame, spec: ColumnSpec, keep=()) -> Cleaning:
     checked = C.filter_binary_target(parsed, spec.target)
     fills = C.fit_fill_values(checked, spec.continuous, spec.codes)
     filled = C.apply_fill_values(checked, fills)
-    legal = C.filter_domains(filled, spec.legal_values)
+    legal = C.filter_domains(filled, spec.code_legal)
     deduped = C.drop_duplicate_rows(legal, spec.clean_columns, id_col=ID, keep=keep)
     clean = deduped.select(ID, *keep, *spec.features, spec.target)
     return Cleaning(spec, parsed, checked, fills, filled, legal, clean, keep)
@@ -79,7 +79,7 @@ def run_cleaning(
     read = run.parsed.observe(obs[0], F.count(F.lit(1)).alias("n"))
     checked = C.filter_binary_target(read, spec.target).observe(obs[1], F.count(F.lit(1)).alias("n"))
     filled = C.apply_fill_values(checked, run.fills).observe(obs[2], F.count(F.lit(1)).alias("n"))
-    legal = C.filter_domains(filled, spec.legal_values).observe(obs[3], F.count(F.lit(1)).alias("n"))
+    legal = C.filter_domains(filled, spec.code_legal).observe(obs[3], F.count(F.lit(1)).alias("n"))
     out = C.drop_duplicate_rows(legal, spec.clean_columns, id_col=ID).select(
         ID, *spec.features, spec.target
     )

@@ -57,6 +57,11 @@ class ColumnSpec:
     def codes(self) -> tuple[str, ...]:
         return self._clean_with_role(CODE)
 
+    @property
+    def code_legal(self) -> dict:
+        """Legal values of the coded features only (not the target)."""
+        return {c: self.legal_values[c] for c in self.codes}
+
     @property
     def target(self) -> str:
         (t,) = self._clean_with_role(TARGET)
