@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clean as C
@@ -66,39 +66,57 @@ def cleaned(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
 STEP_NAMES = ("read", "target check", "imputation", "domain filter", "deduplication")
 
 
+def step_counts(run: Cleaning) -> list[tuple[str, int, int]]:
+    """Rows entering and leaving each cleaning step: one aggregate over the
+    parsed lines (with the fitted fill values as literals) plus a count of the
+    deduplicated rows."""
+    spec = run.spec
+    valid = C.is_binary(spec.target)
+    fills_ok = all(s.value is not None for s in run.fills)
+    filled = C.apply_fill_values(run.parsed, run.fills) if fills_ok else run.parsed
+    legal = C.domain_ok(spec.code_legal)
+    row = filled.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(valid).alias("valid"),
+        F.count_if(valid & legal).alias("legal"),
+    ).first()
+    lines, checked = row["lines"], row["valid"]
+    after_fill = checked if fills_ok else 0
+    after_domain = row["legal"] if fills_ok else 0
+    final = run.clean.count() if after_domain else 0
+    counts = [lines, checked, after_fill, after_domain, final]
+    steps = [(STEP_NAMES[0], lines, lines)]
+    for i in range(1, 5):
+        steps.append((STEP_NAMES[i], counts[i - 1], counts[i]))
+    return steps
+
+
 def run_cleaning(
-    spark: SparkSession, raw: DataFrame, spec: ColumnSpec, output_path: str
-) -> tuple[DataFrame, list[tuple[str, int, int]]]:
+    spark: SparkSession, raw: DataFrame, spec: ColumnSpec, output_path: str,
+    record_steps: bool = False,
+) -> tuple[DataFrame, list[tuple[str, int, int]] | None]:
     """Clean ``raw`` and write the result to ``output_path`` as Parquet,
-    replacing an earlier table there.  Returns the written table and, per
-    step, ``(step, rows_before, rows_after)``, counted by observations during
-    the single write (no extra passes)."""
+    replacing an earlier table there.  Returns the written table and, when
+    ``record_steps`` is set, ``(step, rows_before, rows_after)`` per step
+    (one extra aggregate pass over the raw lines)."""
     run = clean_pipeline(raw, spec)
-    obs = [Observation(f"clean_{i}") for i in range(5)]
-    # Rebuild the chain with an observation at each step boundary.
-    read = run.parsed.observe(obs[0], F.count(F.lit(1)).alias("n"))
-    checked = C.filter_binary_target(read, spec.target).observe(obs[1], F.count(F.lit(1)).alias("n"))
-    filled = C.apply_fill_values(checked, run.fills).observe(obs[2], F.count(F.lit(1)).alias("n"))
-    legal = C.filter_domains(filled, spec.code_legal).observe(obs[3], F.count(F.lit(1)).alias("n"))
-    out = C.drop_duplicate_rows(legal, spec.clean_columns, id_col=ID).select(
-        ID, *spec.features, spec.target
-    )
-    out = out.observe(obs[4], F.count(F.lit(1)).alias("n"))
-    out.write.mode("overwrite").parquet(output_path)
-    counts = [o.get["n"] for o in obs]
-    steps = [(STEP_NAMES[0], counts[0], counts[0])]
-    for i in range(1, 5):
-        steps.append((STEP_NAMES[i], counts[i - 1], counts[i]))
-    return read_table(spark, output_path), steps
+    run.clean.write.mode("overwrite").parquet(output_path)
+    written = read_table(spark, output_path)
+    steps = None
+    if record_steps:
+        run.clean = written
+        steps = step_counts(run)
+    return written, steps
 
 
 def clean_applications_job(
     spark: SparkSession, tables_dir: str, output_path: str | None = None
 ) -> tuple[DataFrame, list]:
     """Run the cleaning job on a tables folder; write under ``output_path``
-    (default: a fresh folder under the shared root)."""
+    (default: a fresh folder under the shared root) and count each step."""
     output_path = output_path or scratch_path(spark, "clean")
-    return run_cleaning(spark, load_raw(spark, tables_dir, null_tokens=False), load_spec(spark, tables_dir), output_path)
+    raw = load_raw(spark, tables_dir, null_tokens=False)
+    return run_cleaning(spark, raw, load_spec(spark, tables_dir), output_path, record_steps=True)
 
 
 def clean_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
