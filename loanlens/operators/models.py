@@ -279,3 +279,20 @@ def coefficients(model: PipelineModel, features) -> list[tuple[str, float]]:
     clf = classifier_of(model)
     return [("intercept", float(clf.intercept))] + list(
         zip(features, [float(v) for v in clf.coefficients.toArray()]))
+
+
+def median_table(df: DataFrame, columns) -> DataFrame:
+    """One row per column: exact interpolated median of its non-null values
+    (null if none) and its null count, from one aggregate."""
+    cols = list(columns)
+    rows = ", ".join(
+        f"named_struct('feature', '{c}', 'median', CAST(percentile({_q(c)}, 0.5) AS DOUBLE), "
+        f"'n_missing', count_if({_q(c)} IS NULL))" for c in cols)
+    return df.selectExpr(f"inline(array({rows}))")
+
+
+def apply_medians(df: DataFrame, medians: DataFrame) -> DataFrame:
+    """Fill nulls with saved medians (a table with one row per feature)."""
+    values = {r["feature"]: r["median"] for r in medians.collect()}
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()
+                           if c in df.columns and v is not None})

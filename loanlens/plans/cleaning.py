@@ -136,3 +136,9 @@ def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return df.select("step_no", "step", "rows_before", "rows_after",
                      removed.alias("removed"), pct.alias("removed_pct"))
+
+
+def read_raw_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw intake lines, every data column as text, missing-value tokens
+    turned into nulls; repeats and padding kept."""
+    return load_raw(spark, tables_dir, null_tokens=True)
