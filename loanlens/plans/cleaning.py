@@ -142,3 +142,100 @@ def read_raw_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw intake lines, every data column as text, missing-value tokens
     turned into nulls; repeats and padding kept."""
     return load_raw(spark, tables_dir, null_tokens=True)
+
+
+# ------------------------------------------------------------------ SQL statements
+# The cleaning rules restated as one DuckDB statement over ``loan_applications``,
+# used to test the Spark job on the credit column set.
+
+# Raw name, clean name and legal codes (None for continuous) of the credit intake.
+CREDIT_COLUMNS = (
+    ("laufkont", "checking_account", (1, 2, 3, 4)),
+    ("laufzeit", "duration", None),
+    ("moral", "credit_history", (0, 1, 2, 3, 4)),
+    ("verw", "purpose", (0, 1, 2, 3, 4, 5, 6, 8, 9, 10)),
+    ("hoehe", "amount", None),
+    ("sparkont", "savings_account", (1, 2, 3, 4, 5)),
+    ("beszeit", "employment_duration", (1, 2, 3, 4, 5)),
+    ("rate", "installment_rate", None),
+    ("famges", "personal_status", (1, 2, 3, 4)),
+    ("buerge", "other_debtors", (1, 2, 3)),
+    ("wohnzeit", "residence_duration", None),
+    ("verm", "property", (1, 2, 3, 4)),
+    ("alter", "age", None),
+    ("weitkred", "other_installment_plans", (1, 2, 3)),
+    ("wohn", "housing", (1, 2, 3)),
+    ("bishkred", "existing_credits", None),
+    ("beruf", "job", (1, 2, 3, 4)),
+    ("pers", "dependents", (1, 2)),
+    ("telef", "telephone", (1, 2)),
+    ("gastarb", "foreign_worker", (1, 2)),
+)
+_WS = r"[\s\x{0B}\x{85}\pZ]"
+_NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+
+def sql_parse(col: str) -> str:
+    """DuckDB text of the number rule applied to one raw column."""
+    v = f"TRY_CAST(NULLIF(regexp_extract(\"{col}\", '^{_WS}*({_NUM}){_WS}*$', 1), '') AS DOUBLE)"
+    return f"(CASE WHEN isinf({v}) THEN NULL ELSE {v} END)"
+
+
+def _clean_ctes() -> str:
+    feats = [c for _, c, _ in CREDIT_COLUMNS]
+    parsed = ",\n    ".join(f"{sql_parse(r)} AS {c}" for r, c, _ in CREDIT_COLUMNS)
+    cont = [c for _, c, v in CREDIT_COLUMNS if v is None]
+    codes = [(c, v) for _, c, v in CREDIT_COLUMNS if v is not None]
+    fill_exprs = [f"(SELECT quantile_cont({c}, 0.5) FROM checked) AS {c}" for c in cont]
+    fill_exprs += [
+        f"(SELECT {c} FROM checked WHERE {c} IS NOT NULL GROUP BY {c} "
+        f"ORDER BY count(*) DESC, {c} LIMIT 1) AS {c}" for c, _ in codes
+    ]
+    filled = ",\n    ".join(
+        f"coalesce(k.{c}, f.{c}{', 0' if c not in cont else ''}) AS {c}" for c in feats)
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in cont)
+    legal = " AND ".join(f"coalesce({c} IN ({', '.join(str(x) for x in v)}), false)" for c, v in codes)
+    cols = ", ".join(feats + ["credit_risk"])
+    return f"""parsed AS (
+  SELECT application_id, branch_id, received_at,
+    {parsed},
+    {sql_parse('kredit')} AS credit_risk
+  FROM loan_applications
+),
+checked AS (SELECT * FROM parsed WHERE credit_risk IN (0, 1)),
+fills AS (SELECT {', '.join(fill_exprs)}),
+filled AS (
+  SELECT k.application_id, k.branch_id,
+    {filled},
+    CAST(k.credit_risk AS INTEGER) AS credit_risk
+  FROM checked k, fills f
+),
+imputed AS (SELECT * FROM filled WHERE {not_null}),
+legal AS (SELECT * FROM imputed WHERE {legal}),
+clean AS (
+  SELECT min(application_id) AS application_id, {cols}
+  FROM legal GROUP BY {cols}
+)"""
+
+
+CLEAN_CTES = _clean_ctes()
+
+CLEAN_APPLICATIONS_SQL = f"WITH {CLEAN_CTES}\nSELECT * FROM clean"
+
+CLEANING_SUMMARY_SQL = f"""WITH {CLEAN_CTES},
+n AS (SELECT (SELECT count(*) FROM parsed) AS r, (SELECT count(*) FROM checked) AS c,
+             (SELECT count(*) FROM imputed) AS i, (SELECT count(*) FROM legal) AS l,
+             (SELECT count(*) FROM clean) AS d),
+s AS (
+  SELECT 1 AS step_no, 'read' AS step, r AS rows_before, r AS rows_after FROM n
+  UNION ALL SELECT 2, 'target check', r, c FROM n
+  UNION ALL SELECT 3, 'imputation', c, i FROM n
+  UNION ALL SELECT 4, 'domain filter', i, l FROM n
+  UNION ALL SELECT 5, 'deduplication', l, d FROM n
+  UNION ALL SELECT 6, 'total', r, d FROM n
+)
+SELECT CAST(step_no AS INTEGER) AS step_no, step, CAST(rows_before AS BIGINT) AS rows_before,
+  CAST(rows_after AS BIGINT) AS rows_after, CAST(rows_before - rows_after AS BIGINT) AS removed,
+  CASE WHEN rows_before = 0 THEN 0.0 ELSE 100.0 * (rows_before - rows_after) / rows_before END
+    AS removed_pct
+FROM s"""

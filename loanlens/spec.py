@@ -59,8 +59,9 @@ class ColumnSpec:
 
     @property
     def code_legal(self) -> dict:
-        """Legal values of the coded features only (not the target)."""
-        return {c: self.legal_values[c] for c in self.codes}
+        """Legal values of the coded features only (not the target).  A code
+        column whose legal values are not given is not checked."""
+        return {c: self.legal_values[c] for c in self.codes if c in self.legal_values}
 
     @property
     def target(self) -> str:
