@@ -84,3 +84,79 @@ def branch_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.join(kept, "branch_id", "left").select(
         "branch_id", "lines", "valid_target", "incomplete", "illegal_code",
         F.coalesce(F.col("clean_rows"), F.lit(0)).cast("long").alias("clean_rows"))
+
+
+# ------------------------------------------------------------------ SQL statements
+# DuckDB statements over ``loan_applications`` stating what the reports
+# return on the credit column set; the tests compare the jobs with them.
+
+from .cleaning import CLEAN_CTES, CREDIT_COLUMNS  # noqa: E402
+
+_FEATS = [c for _, c, _ in CREDIT_COLUMNS]
+_CONT = [c for _, c, v in CREDIT_COLUMNS if v is None]
+_CODES = [(c, v) for _, c, v in CREDIT_COLUMNS if v is not None]
+_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+           "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+_RAW = [r for r, _, _ in CREDIT_COLUMNS] + ["kredit", "mixed_type_col"]
+_TOKEN_LIST = ", ".join("'" + t + "'" for t in _TOKENS)
+
+TABLE_OVERVIEW_SQL = f"""SELECT count(*) AS rows, CAST(22 AS INTEGER) AS n_columns,
+  CAST(22 AS INTEGER) AS n_string_columns,
+  CAST({' + '.join(f'count(*) FILTER (WHERE "{c}" IS NULL OR "{c}" IN ({_TOKEN_LIST}))' for c in _RAW)}
+    AS BIGINT) AS missing_cells
+FROM loan_applications"""
+
+MISSING_REPORT_SQL = f"""WITH {CLEAN_CTES}, l AS (
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL) AS missing, count(*) AS n FROM checked"
+    for c in _FEATS) + """)
+SELECT "column", CAST(missing AS BIGINT) AS missing, 100.0 * missing / n AS missing_pct FROM l WHERE missing > 0"""
+
+IMPUTATION_REPORT_SQL = f"""WITH {CLEAN_CTES}, l AS (
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", '{'median' if c in _CONT else 'mode'}' AS strategy, "
+    f"(SELECT {c} FROM fills) AS fill_value, (SELECT count(*) FROM checked WHERE {c} IS NULL) AS cells_filled"
+    for c in _FEATS) + """)
+SELECT "column", strategy, CAST(fill_value AS DOUBLE) AS fill_value, CAST(cells_filled AS BIGINT) AS cells_filled
+FROM l WHERE cells_filled > 0"""
+
+DOMAIN_VIOLATION_REPORT_SQL = f"""WITH {CLEAN_CTES}, ch AS (
+  SELECT CASE {' '.join(f"WHEN NOT coalesce({c} IN ({', '.join(str(x) for x in v)}), false) THEN '{c}'" for c, v in _CODES)} END AS "column",
+    CASE {' '.join(f"WHEN NOT coalesce({c} IN ({', '.join(str(x) for x in v)}), false) THEN {c}" for c, v in _CODES)} END AS illegal_value
+  FROM imputed
+)
+SELECT "column", CAST(illegal_value AS DOUBLE) AS illegal_value, count(*) AS rows FROM ch
+WHERE "column" IS NOT NULL GROUP BY ALL"""
+
+DUPLICATE_COUNT_SQL = f"""WITH {CLEAN_CTES}
+SELECT CAST(count(*) AS BIGINT) AS rows,
+  CAST((SELECT count(*) FROM (SELECT DISTINCT {', '.join(_FEATS + ['credit_risk'])} FROM legal)) AS BIGINT) AS distinct_rows,
+  CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(_FEATS + ['credit_risk'])} FROM legal)) AS BIGINT) AS duplicates
+FROM legal"""
+
+OUTLIER_REPORT_SQL = f"""WITH {CLEAN_CTES}, l AS (
+""" + " UNION ALL ".join(f"SELECT '{c}' AS \"column\", {c} AS value FROM clean" for c in _CONT) + """),
+q AS (SELECT "column", quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3, count(*) AS n
+      FROM l GROUP BY "column"),
+f AS (SELECT q.*, k, q3 - q1 AS iqr, q1 - k * (q3 - q1) AS lower, q3 + k * (q3 - q1) AS upper
+      FROM q, (VALUES (1.5), (3.0)) t(k))
+SELECT f."column", CAST(k AS DOUBLE) AS k, q1, q3, iqr, lower, upper,
+  count(*) FILTER (WHERE value < lower) AS n_low, count(*) FILTER (WHERE value > upper) AS n_high,
+  count(*) FILTER (WHERE value < lower OR value > upper) AS n_outliers,
+  100.0 * count(*) FILTER (WHERE value < lower OR value > upper) / n AS pct
+FROM f JOIN l USING ("column") GROUP BY f."column", k, q1, q3, iqr, lower, upper, n"""
+
+_INCOMPLETE = " OR ".join(f"{c} IS NULL" for c in _FEATS)
+_ILLEGAL = " OR ".join(f"NOT coalesce({c} IN ({', '.join(str(x) for x in v)}), true)" for c, v in _CODES)
+
+BRANCH_QUALITY_SUMMARY_SQL = f"""WITH {CLEAN_CTES.replace('SELECT min(application_id) AS application_id,', 'SELECT min(application_id) AS application_id, arg_min(branch_id, application_id) AS branch_id,')},
+b AS (
+  SELECT branch_id, count(*) AS lines, count(*) FILTER (WHERE credit_risk IN (0, 1)) AS valid_target,
+    count(*) FILTER (WHERE {_INCOMPLETE}) AS incomplete, count(*) FILTER (WHERE {_ILLEGAL}) AS illegal_code
+  FROM parsed GROUP BY branch_id
+),
+c AS (SELECT branch_id, count(*) AS clean_rows FROM clean GROUP BY branch_id)
+SELECT b.branch_id, CAST(lines AS BIGINT) AS lines, CAST(valid_target AS BIGINT) AS valid_target,
+  CAST(incomplete AS BIGINT) AS incomplete, CAST(illegal_code AS BIGINT) AS illegal_code,
+  CAST(coalesce(clean_rows, 0) AS BIGINT) AS clean_rows
+FROM b LEFT JOIN c ON b.branch_id = c.branch_id"""
