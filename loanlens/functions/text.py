@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space: tabs, no-break and em spaces included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: ASCII tab to carriage return and space,
+# next line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A number: optional sign, then digits with an optional point and more digits,
 # or a point and digits; then an optional exponent.  Anything else is not a
@@ -20,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_unicode(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_number(c: Column | str) -> Column:
@@ -33,17 +40,12 @@ def parse_number(c: Column | str) -> Column:
     return F.when(F.abs(num) < F.lit(float("inf")), num)
 
 
-# The number rule with optional surrounding Unicode white space, capturing the
-# number itself: one regular expression both trims and validates a raw cell.
-_PADDED_NUMBER = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
-
-
 def parse_cell(c: Column | str) -> Column:
     """Trim, then parse: the full cleaning rule for one raw cell.
 
-    Equivalent to ``parse_number(strip_unicode(c))`` but with a single regex
-    evaluation per cell, which keeps wide projections inside generated code.
+    Trimming uses the plain ``trim`` with the white-space characters listed
+    (no regular expression), and one anchored pattern validates the rest.
     """
-    text = F.regexp_extract(_col(c), _PADDED_NUMBER, 1)
-    num = F.when(text != F.lit(""), text.try_cast("double"))
+    t = F.trim(_col(c), F.lit(WHITE_SPACE))
+    num = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     return F.when(F.abs(num) < F.lit(float("inf")), num)

@@ -21,7 +21,21 @@ def load_raw(spark: SparkSession, tables_dir: str, null_tokens: bool = True) ->
     tokens into nulls; the number parse rule rejects every token anyway, so
     cleaning reads the lines this way and generates far less code."""
     tokens = NA_TOKENS if null_tokens else ()
-    return read_raw_applications(spark, table_path(tables_dir, "loan_applications"), tokens=tokens)
+    raw = read_raw_applications(spark, table_path(tables_dir, "loan_applications"), tokens=tokens)
+    return spread(raw) if not null_tokens else raw
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than task slots over all slots.
+
+    Parsing is per-cell CPU work; an intake delivered as one large file would
+    otherwise be parsed by one task.  Inputs with enough splits (any large
+    table) are left as they are, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
