@@ -47,11 +47,18 @@ def parse_applications(raw: DataFrame, spec: ColumnSpec, keep=(ID,)) -> DataFram
 
     Output: ``keep`` columns, then the 20 features (double) and the target
     (double, not yet checked), in spec order.
+
+    Each parsed value is guarded by an always-true test on the partition id.
+    The guard is non-deterministic, so the optimizer keeps later filters on
+    parsed values above this projection instead of substituting the parse
+    expressions into them: every cell is parsed once, after any spreading
+    repartition, rather than once in the filter and again in the projection.
     """
+    once = F.spark_partition_id() >= F.lit(0)
     exprs = [F.col(k) for k in keep]
     for raw_name in spec.kept_raw:
         if raw_name in raw.columns:
-            exprs.append(parse_cell(raw_name).alias(spec.clean_names[raw_name]))
+            exprs.append(F.when(once, parse_cell(raw_name)).alias(spec.clean_names[raw_name]))
     return raw.select(*exprs)
 
 
@@ -139,9 +146,7 @@ def drop_duplicate_rows(df: DataFrame, columns, id_col: str = ID, keep=()) -> Da
     repeated very many times is combined before the shuffle.
     """
     columns = list(columns)
-    first = F.min(F.struct(F.col(id_col), *[F.col(k) for k in keep])).alias("_first")
-    return df.groupBy(*columns).agg(first).select(
-        F.col(f"_first.{id_col}").alias(id_col),
-        *[F.col(f"_first.{k}").alias(k) for k in keep],
-        *columns,
-    )
+    # Fixed-width buffers (a min and min_by per carried column) keep this a
+    # hash aggregate with map-side partial aggregation.
+    aggs = [F.min(id_col).alias(id_col)] + [F.min_by(k, id_col).alias(k) for k in keep]
+    return df.groupBy(*columns).agg(*aggs).select(id_col, *keep, *columns)

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checked_broadcast
 
 GROUP = ("model", "split", "fold")
 # Internal stand-in for a null group key, so keys can be joined and windowed.
@@ -129,15 +128,16 @@ def misclassification_cost(conf: DataFrame, keys=GROUP, loan: float = 2320.0,
                        (cost_fp + cost_fn).alias("total_cost"))
 
 
-def _score_points(preds: DataFrame, keys, score: str = "probability", ranges: int = 1024,
-                  max_table_rows: int = 2_000_000) -> DataFrame:
+def _score_points(preds: DataFrame, keys, score: str = "probability", ranges: int = 1024):
     """One row per group and distinct score, in descending score order, with
     the positives and negatives at that score and the running totals at or
     above it (``tp``, ``fp``) and the point number.
 
     Distinct scores are cut into ``ranges`` equal-width score ranges per
     group; running totals of whole ranges come from a small table (groups x
-    ranges rows, broadcast after a size check) and the running sums inside a
+    ranges rows, which adaptive execution broadcasts once its measured size is
+    under the broadcast threshold and joins by shuffle otherwise) and the
+    running sums inside a
     range are computed in parallel over ranges.
     """
     keyed, kcols = _keyed(preds, keys)
@@ -146,7 +146,6 @@ def _score_points(preds: DataFrame, keys, score: str = "probability", ranges: in
         F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")
     )
     bounds = scores.groupBy(*kcols).agg(F.min("s").alias("_lo"), F.max("s").alias("_hi"))
-    bounds = checked_broadcast(bounds, max_table_rows)
     width = F.col("_hi") - F.col("_lo")
     rng = F.when(width > 0, F.least(
         F.floor((F.col("_hi") - F.col("s")) / width * F.lit(ranges)), F.lit(ranges - 1)
@@ -162,7 +161,6 @@ def _score_points(preds: DataFrame, keys, score: str = "probability", ranges: in
         F.coalesce(F.sum("rn").over(before), F.lit(0)).alias("on"),
         F.coalesce(F.sum("rd").over(before), F.lit(0)).alias("od"),
     )
-    offsets = checked_broadcast(offsets, max_table_rows)
     inside = Window.partitionBy(*kcols, "_r").orderBy(F.col("s").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     pts = scores.join(offsets, [*kcols, "_r"]).select(
@@ -233,8 +231,8 @@ def youden_threshold(preds: DataFrame, keys=GROUP) -> DataFrame:
                        (F.col("b.tpr") - F.col("b.fpr")).alias("j"))
 
 
-def approx_roc_auc(preds: DataFrame, keys=GROUP, bins: int = 4096, tolerance: float = 0.001,
-                   max_table_rows: int = 2_000_000) -> DataFrame:
+def approx_roc_auc(preds: DataFrame, keys=GROUP, bins: int = 4096,
+                   tolerance: float = 0.001) -> DataFrame:
     """AUC from a compact per-group summary, within ``tolerance`` of exact.
 
     Scores are summarised into ``bins`` equal-width bins per group holding the
@@ -248,7 +246,6 @@ def approx_roc_auc(preds: DataFrame, keys=GROUP, bins: int = 4096, tolerance: fl
     keyed, kcols = _keyed(preds, keys)
     y, s = F.col("true_label"), F.col("probability")
     bounds = keyed.groupBy(*kcols).agg(F.min(s).alias("_lo"), F.max(s).alias("_hi"))
-    bounds = checked_broadcast(bounds, max_table_rows)
     width = F.col("_hi") - F.col("_lo")
     b = F.when(width > 0, F.least(F.floor((s - F.col("_lo")) / width * F.lit(bins)),
                                   F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
@@ -272,8 +269,7 @@ def approx_roc_auc(preds: DataFrame, keys=GROUP, bins: int = 4096, tolerance: fl
     )
     per = per.withColumn("_pn", F.col("n_pos").cast("double") * F.col("n_neg"))
     need = per.filter((F.col("_pn") > 0) & (F.col("_err") / F.col("_pn") > tolerance)).select(*kcols)
-    refine = summ.filter("mixed").join(F.broadcast(need), kcols).select(*kcols, "_b")
-    refine = checked_broadcast(refine, max_table_rows)
+    refine = summ.filter("mixed").join(need, kcols).select(*kcols, "_b")
     # Exact within-bin correction: pairs inside a mixed bin, (pos > neg) counted
     # 1 and ties 1/2, minus the 1/2 the summary gave every such pair.
     inbin = rows.join(refine, [*kcols, "_b"])

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import approx_quantiles, equal_width_bin, exact_quantiles, pearson
 from .reshape import melt, rows_of_structs
-from ..session import checked_broadcast
 
 
 def class_distribution(df: DataFrame, label: str) -> DataFrame:
@@ -74,14 +73,13 @@ def value_counts(df: DataFrame, columns) -> DataFrame:
     return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def histogram(df: DataFrame, columns, bins: int, by: str | None = None,
-              max_groups: int = 100_000) -> DataFrame:
+def histogram(df: DataFrame, columns, bins: int, by: str | None = None) -> DataFrame:
     """Equal-width histogram of each column (per ``by`` group), empty bins
     included, over the group's own [min, max] (widened by 0.5 each way when
     min = max), with the group's interpolated median on every row.
 
-    The range table holds one row per group and column; it is broadcast only
-    after its size is checked against ``max_groups``.
+    The range table holds one row per group and column; adaptive execution
+    broadcasts it when its measured size is under the broadcast threshold.
     """
     ids = (by,) if by else ()
     long = melt(df, columns, ids=ids, name="column", value="x").filter(F.col("x").isNotNull())
@@ -94,7 +92,6 @@ def histogram(df: DataFrame, columns, bins: int, by: str | None = None,
         F.when(F.col("a") == F.col("b"), F.col("b") + 0.5).otherwise(F.col("b")).alias("hi0"),
         "median",
     )
-    ranges = checked_broadcast(ranges, max_groups)
     binned = long.join(ranges, keys).select(
         *keys, equal_width_bin(F.col("x"), F.col("lo0"), F.col("hi0"), bins).alias("bin")
     )

@@ -16,7 +16,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checked_broadcast
 
 _ALL = "__all__"
 
@@ -94,13 +93,13 @@ def holdout_split(df: DataFrame, label: str | None, test_size: float = 0.2, seed
 
 
 def stratified_folds(df: DataFrame, label: str | None, k: int = 5, seed: int = 42,
-                     id_col: str = "application_id", out: str = "fold",
-                     max_table_rows: int = 4_000_000) -> DataFrame:
+                     id_col: str = "application_id", out: str = "fold") -> DataFrame:
     """Add ``out`` in 0..k-1: within each class, rows ranked by seeded hash get
     folds round-robin, so fold sizes differ by at most one.
 
-    The rank is bucket offset (from a small per-class, per-bucket count table)
-    plus the rank inside the bucket, so no window spans a whole class.
+    The rank is bucket offset (from a small per-class, per-bucket count table,
+    joined back by adaptive execution as a broadcast when small) plus the rank
+    inside the bucket, so no window spans a whole class.
     """
     if not 2 <= k <= 10:
         raise ValueError(f"fold count must be between 2 and 10, got {k}")
@@ -112,7 +111,6 @@ def stratified_folds(df: DataFrame, label: str | None, k: int = 5, seed: int = 4
     per_bucket = keyed.groupBy("_c", "_b").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("_c").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("_c", "_b", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    offsets = checked_broadcast(offsets, max_table_rows)
     inner = Window.partitionBy("_c", "_b").orderBy("_h", F.col(id_col))
     ranked = keyed.join(offsets, ["_c", "_b"]).withColumn(
         out, ((F.col("_off") + F.row_number().over(inner) - 1) % k).cast("int"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clean as C
-from ..session import scratch_path
+from ..session import scratch_path, stage
 from ..sources.raw import read_table
 from ..spec import ColumnSpec
 from .tables import load_raw, load_spec
@@ -63,6 +63,12 @@ def cleaned(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     return clean_pipeline(load_raw(spark, tables_dir, null_tokens=False), load_spec(spark, tables_dir), keep).clean
 
 
+def cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned rows written once under the shared root and read back, for
+    reports that scan them several times."""
+    return stage(cleaned(spark, tables_dir), spark, "clean")
+
+
 STEP_NAMES = ("read", "target check", "imputation", "domain filter", "deduplication")
 
 

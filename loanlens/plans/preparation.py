@@ -17,7 +17,7 @@ from ..session import scratch_path, stage
 from ..sources.raw import null_na_tokens, read_table
 from ..sources.tables import fingerprint, read_version, save_version, write_table
 from ..spec import ColumnSpec
-from .cleaning import clean_pipeline, run_cleaning
+from .cleaning import clean_pipeline, cleaned_table, run_cleaning
 from .tables import load_raw, load_spec
 
 ID = C.ID
@@ -104,8 +104,7 @@ def random_split(spark: SparkSession, tables_dir: str, test_size: float = TEST_S
                  seed: int = SEED) -> DataFrame:
     """Unstratified holdout of exactly ceil(test_size * n) cleaned rows."""
     spec = load_spec(spark, tables_dir)
-    clean = stage(clean_pipeline(load_raw(spark, tables_dir, null_tokens=False), spec).clean,
-                  spark, "clean")
+    clean = cleaned_table(spark, tables_dir)
     return S.holdout_split(clean, None, test_size, seed, id_col=ID).select(ID, "split")
 
 
@@ -117,8 +116,7 @@ def stratified_folds(spark: SparkSession, tables_dir: str, k: int = 5, seed: int
 
 def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = load_spec(spark, tables_dir)
-    clean = stage(clean_pipeline(load_raw(spark, tables_dir, null_tokens=False), spec).clean,
-                  spark, "clean")
+    clean = cleaned_table(spark, tables_dir)
     return S.balanced_weights(clean, spec.target).select(ID, spec.target, "weight")
 
 

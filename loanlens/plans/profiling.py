@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import profile as P
 from ..operators.features import derive_features, DERIVED
 from ..operators.features import apply_standardizer, fit_standardizer
-from ..session import stage
-from .cleaning import cleaned
+from .cleaning import cleaned, cleaned_table
 from .tables import load_spec
 
 
@@ -49,17 +48,17 @@ def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def histogram(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
     spec = load_spec(spark, tables_dir)
-    return P.histogram(cleaned(spark, tables_dir), spec.continuous, bins)
+    return P.histogram(cleaned_table(spark, tables_dir), spec.continuous, bins)
 
 
 def histogram_by_class(spark: SparkSession, tables_dir: str, bins: int = 20) -> DataFrame:
     spec = load_spec(spark, tables_dir)
-    return P.histogram(cleaned(spark, tables_dir), spec.continuous, bins, by=spec.target)
+    return P.histogram(cleaned_table(spark, tables_dir), spec.continuous, bins, by=spec.target)
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = load_spec(spark, tables_dir)
-    return P.correlation_pairs(cleaned(spark, tables_dir), spec.clean_columns, ordered=True)
+    return P.correlation_pairs(cleaned_table(spark, tables_dir), spec.clean_columns, ordered=True)
 
 
 def target_correlation(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
@@ -71,20 +70,20 @@ def collinear_pairs(spark: SparkSession, tables_dir: str, threshold: float = 0.8
     """Feature pairs with |r| above the threshold, the three derived features
     (amount per month, age at the end of the loan, debt burden) included."""
     spec = load_spec(spark, tables_dir)
-    df = derive_features(cleaned(spark, tables_dir))
+    df = derive_features(cleaned_table(spark, tables_dir))
     return P.collinear_pairs(df, spec.features + DERIVED, threshold)
 
 
 def boxplot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = load_spec(spark, tables_dir)
-    df = stage(cleaned(spark, tables_dir), spark, "clean")
+    df = cleaned_table(spark, tables_dir)
     return P.boxplot_stats(df, spec.continuous)
 
 
 def scaling_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moments of each feature before and after standardization over all rows."""
     spec = load_spec(spark, tables_dir)
-    df = stage(cleaned(spark, tables_dir), spark, "clean")
+    df = cleaned_table(spark, tables_dir)
     scaler = fit_standardizer(df, spec.features)
     before = P.moments(df, spec.features).withColumn("stage", F.lit("before"))
     after = P.moments(apply_standardizer(df, scaler), spec.features).withColumn("stage", F.lit("after"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import clean as C
 from ..operators import quality as Q
 from ..sources.raw import RAW_DATA_COLUMNS
-from .cleaning import clean_pipeline, cleaned
+from .cleaning import clean_pipeline, cleaned_table
 from .tables import load_raw, load_spec
 
 
@@ -46,14 +46,14 @@ def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = load_spec(spark, tables_dir)
-    return Q.outlier_report(cleaned(spark, tables_dir), spec.continuous, exact=True)
+    return Q.outlier_report(cleaned_table(spark, tables_dir), spec.continuous, exact=True)
 
 
 def approx_outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """outlier_report with sketch quartiles (rank error at most 1/10000 of the
     rows) and exact counts against the reported fences."""
     spec = load_spec(spark, tables_dir)
-    return Q.outlier_report(cleaned(spark, tables_dir), spec.continuous, exact=False)
+    return Q.outlier_report(cleaned_table(spark, tables_dir), spec.continuous, exact=False)
 
 
 def branch_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
