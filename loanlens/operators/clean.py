@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import parse_cell, strip_unicode
+from ..functions.text import NUMBER_PATTERN, parse_cell, strip_unicode
 from ..spec import ColumnSpec
 
 ID = "application_id"
@@ -55,11 +55,21 @@ def parse_applications(raw: DataFrame, spec: ColumnSpec, keep=(ID,)) -> DataFram
     repartition, rather than once in the filter and again in the projection.
     """
     once = F.spark_partition_id() >= F.lit(0)
+    present = [r for r in spec.kept_raw if r in raw.columns]
+    # Trim in one projection and validate and cast in the next: the trimmed
+    # text is used twice, so the optimizer keeps the projections apart and
+    # each cell is trimmed once.
+    trimmed = raw.select(*[F.col(k) for k in keep], *[strip_unicode(r).alias(r) for r in present])
     exprs = [F.col(k) for k in keep]
-    for raw_name in spec.kept_raw:
-        if raw_name in raw.columns:
-            exprs.append(F.when(once, parse_cell(raw_name)).alias(spec.clean_names[raw_name]))
-    return raw.select(*exprs)
+    for r in present:
+        text = F.col(r)
+        exprs.append(F.when(once & text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+                     .alias(spec.clean_names[r]))
+    parsed = trimmed.select(*exprs)
+    # Overflow to infinity is not a number either.
+    finite = {spec.clean_names[r]: F.when(F.abs(spec.clean_names[r]) < F.lit(float("inf")),
+                                          F.col(spec.clean_names[r])) for r in present}
+    return parsed.withColumns(finite)
 
 
 def is_binary(c: Column | str) -> Column:
@@ -93,19 +103,30 @@ class FillStat:
     nulls: int
 
 
-def fit_fill_values(df: DataFrame, continuous, codes) -> list[FillStat]:
+def fit_fill_values(df: DataFrame, continuous, codes, where: Column | None = None,
+                    counts: dict | None = None) -> list[FillStat]:
     """One aggregate pass: interpolated median of each continuous column, mode
     (ties to the smallest value) of each code column, and null counts.
 
     An all-null code column gets 0; an all-null continuous column gets None.
     The median state grows with a column's distinct values, the mode's too.
+    With ``where``, only rows where it holds are fitted (other rows are masked
+    to null, so one pass over all rows suffices); ``counts``, if given, is
+    filled with the number of ``rows`` and of rows where ``where`` holds.
     """
-    aggs = []
+    keep = F.lit(True) if where is None else where
+
+    def v(c):
+        return F.when(keep, F.col(c))
+
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_if(keep).alias("_kept")]
     for c in continuous:
-        aggs += [F.percentile(c, 0.5).alias(f"v_{c}"), F.count_if(F.col(c).isNull()).alias(f"n_{c}")]
+        aggs += [F.percentile(v(c), 0.5).alias(f"v_{c}"), F.count_if(keep & F.col(c).isNull()).alias(f"n_{c}")]
     for c in codes:
-        aggs += [F.mode(c, True).alias(f"v_{c}"), F.count_if(F.col(c).isNull()).alias(f"n_{c}")]
+        aggs += [F.mode(v(c), True).alias(f"v_{c}"), F.count_if(keep & F.col(c).isNull()).alias(f"n_{c}")]
     row = df.agg(*aggs).first()
+    if counts is not None:
+        counts.update(rows=row["_rows"], kept=row["_kept"])
     stats = [FillStat(c, "median", row[f"v_{c}"], row[f"n_{c}"]) for c in continuous]
     stats += [
         FillStat(c, "mode", 0.0 if row[f"v_{c}"] is None else row[f"v_{c}"], row[f"n_{c}"])

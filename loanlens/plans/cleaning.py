@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clean as C
-from ..session import scratch_path, stage
+from ..session import scratch_path
 from ..sources.raw import read_table
 from ..spec import ColumnSpec
 from .tables import load_raw, load_spec
@@ -39,56 +40,62 @@ class Cleaning:
     legal: DataFrame  # after the domain filter
     clean: DataFrame  # deduplicated output
     keep: tuple = field(default=())
+    line_counts: tuple = (0, 0)  # lines read, lines with a valid target
 
+    def release(self) -> None:
+        """Drop the persisted parsed lines, if any."""
+        if self.parsed.storageLevel.useMemory or self.parsed.storageLevel.useDisk:
+            self.parsed.unpersist()
 
-def clean_pipeline(raw: DataFrame, spec: ColumnSpec, keep=()) -> Cleaning:
+
+def clean_pipeline(raw: DataFrame, spec: ColumnSpec, keep=(), persist: bool = False) -> Cleaning:
     """Build the cleaning plan.  Runs one aggregate job to fit the fill values.
 
     ``keep`` names extra raw columns carried through to the output, taken from
-    the line whose id survives deduplication.
+    the line whose id survives deduplication.  ``persist`` keeps the parsed
+    lines with a valid target (memory, spilling to disk) between the fitting
+    pass and the output pass, so each raw cell is parsed once; call
+    ``Cleaning.release`` when the output has been written.
     """
     keep = tuple(keep)
     parsed = C.parse_applications(raw, spec, keep=(ID,) + keep)
+    if persist:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    counts: dict = {}
+    fills = C.fit_fill_values(parsed, spec.continuous, spec.codes,
+                              where=C.is_binary(spec.target), counts=counts)
     checked = C.filter_binary_target(parsed, spec.target)
-    fills = C.fit_fill_values(checked, spec.continuous, spec.codes)
     filled = C.apply_fill_values(checked, fills)
     legal = C.filter_domains(filled, spec.code_legal)
     deduped = C.drop_duplicate_rows(legal, spec.clean_columns, id_col=ID, keep=keep)
     clean = deduped.select(ID, *keep, *spec.features, spec.target)
-    return Cleaning(spec, parsed, checked, fills, filled, legal, clean, keep)
+    return Cleaning(spec, parsed, checked, fills, filled, legal, clean, keep,
+                    (counts["rows"], counts["kept"]))
 
 
-def cleaned(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
-    """The cleaned rows of the intake in ``tables_dir`` (lazy, not written)."""
-    return clean_pipeline(load_raw(spark, tables_dir, null_tokens=False), load_spec(spark, tables_dir), keep).clean
+def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned rows of the intake in ``tables_dir``, written once under
+    the shared root by the cleaning job and read back."""
+    raw = load_raw(spark, tables_dir, null_tokens=False)
+    return run_cleaning(spark, raw, load_spec(spark, tables_dir), scratch_path(spark, "clean"))[0]
 
 
-def cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned rows written once under the shared root and read back, for
-    reports that scan them several times."""
-    return stage(cleaned(spark, tables_dir), spark, "clean")
+cleaned_table = cleaned
 
 
 STEP_NAMES = ("read", "target check", "imputation", "domain filter", "deduplication")
 
 
 def step_counts(run: Cleaning) -> list[tuple[str, int, int]]:
-    """Rows entering and leaving each cleaning step: one aggregate over the
-    parsed lines (with the fitted fill values as literals) plus a count of the
-    deduplicated rows."""
+    """Rows entering and leaving each cleaning step.  Lines read and lines
+    with a valid target come from the fitting pass; one aggregate over the
+    (persisted) checked lines counts those with legal codes after filling,
+    and the written output gives the final count."""
     spec = run.spec
-    valid = C.is_binary(spec.target)
+    lines, checked = run.line_counts
     fills_ok = all(s.value is not None for s in run.fills)
-    filled = C.apply_fill_values(run.parsed, run.fills) if fills_ok else run.parsed
-    legal = C.domain_ok(spec.code_legal)
-    row = filled.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(valid).alias("valid"),
-        F.count_if(valid & legal).alias("legal"),
-    ).first()
-    lines, checked = row["lines"], row["valid"]
     after_fill = checked if fills_ok else 0
-    after_domain = row["legal"] if fills_ok else 0
+    after_domain = run.legal.count() if fills_ok else 0
     final = run.clean.count() if after_domain else 0
     counts = [lines, checked, after_fill, after_domain, final]
     steps = [(STEP_NAMES[0], lines, lines)]
@@ -105,13 +112,14 @@ def run_cleaning(
     replacing an earlier table there.  Returns the written table and, when
     ``record_steps`` is set, ``(step, rows_before, rows_after)`` per step
     (one extra aggregate pass over the raw lines)."""
-    run = clean_pipeline(raw, spec)
+    run = clean_pipeline(raw, spec, persist=True)
     run.clean.write.mode("overwrite").parquet(output_path)
     written = read_table(spark, output_path)
     steps = None
     if record_steps:
         run.clean = written
         steps = step_counts(run)
+    run.release()
     return written, steps
 
 
