@@ -20,9 +20,11 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="loanlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
+        # spark.checkpoint.dir cannot be changed on a running session; the
+        # context's checkpoint folder can, and later calls find it there.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanlens-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
