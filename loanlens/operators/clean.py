@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import NUMBER_PATTERN, parse_cell, strip_unicode
 from ..spec import ColumnSpec
+from .colstats import column_stats
 
 ID = "application_id"
 
@@ -105,33 +106,24 @@ class FillStat:
 
 def fit_fill_values(df: DataFrame, continuous, codes, where: Column | None = None,
                     counts: dict | None = None) -> list[FillStat]:
-    """One aggregate pass: interpolated median of each continuous column, mode
-    (ties to the smallest value) of each code column, and null counts.
+    """Interpolated median of each continuous column, mode (ties to the
+    smallest value) of each code column, and null counts, from one pass of
+    per-value counts (see ``colstats``).
 
     An all-null code column gets 0; an all-null continuous column gets None.
-    The median state grows with a column's distinct values, the mode's too.
-    With ``where``, only rows where it holds are fitted (other rows are masked
-    to null, so one pass over all rows suffices); ``counts``, if given, is
-    filled with the number of ``rows`` and of rows where ``where`` holds.
+    With ``where``, only rows where it holds are fitted; ``counts``, if given,
+    is filled with the number of ``rows`` and of rows where ``where`` holds.
     """
-    keep = F.lit(True) if where is None else where
-
-    def v(c):
-        return F.when(keep, F.col(c))
-
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_if(keep).alias("_kept")]
-    for c in continuous:
-        aggs += [F.percentile(v(c), 0.5).alias(f"v_{c}"), F.count_if(keep & F.col(c).isNull()).alias(f"n_{c}")]
-    for c in codes:
-        aggs += [F.mode(v(c), True).alias(f"v_{c}"), F.count_if(keep & F.col(c).isNull()).alias(f"n_{c}")]
-    row = df.agg(*aggs).first()
+    continuous, codes = list(continuous), list(codes)
+    cols = continuous + codes
+    per, rows = column_stats(df, cols, probs=(0.5,), mode=True, where=where)
     if counts is not None:
-        counts.update(rows=row["_rows"], kept=row["_kept"])
-    stats = [FillStat(c, "median", row[f"v_{c}"], row[f"n_{c}"]) for c in continuous]
-    stats += [
-        FillStat(c, "mode", 0.0 if row[f"v_{c}"] is None else row[f"v_{c}"], row[f"n_{c}"])
-        for c in codes
-    ]
+        kept = per[cols[0]].rows if cols else rows
+        counts.update(rows=rows, kept=kept if where is not None else rows)
+    stats = [FillStat(c, "median", per[c].quantiles[0] if per[c].quantiles else None, per[c].nulls)
+             for c in continuous]
+    stats += [FillStat(c, "mode", 0.0 if per[c].mode is None else per[c].mode, per[c].nulls)
+              for c in codes]
     return stats
 
 

@@ -28,6 +28,8 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .colstats import column_stats, value_counts_long
+
 IMPUTED = "__imp"
 SCALED = "__std"
 FEATURES = "features"
@@ -52,9 +54,9 @@ class MedianImputer(Estimator, HasInputCols):
 
     def _fit(self, dataset: DataFrame) -> SQLTransformer:
         cols = self.getInputCols()
-        row = dataset.selectExpr(*[f"percentile({_q(c)}, 0.5) AS m{i}" for i, c in enumerate(cols)]).first()
-        outs = ", ".join(f"coalesce({_q(c)}, {_num(row[f'm{i}'])}) AS {_q(c + IMPUTED)}"
-                         for i, c in enumerate(cols))
+        per, _ = column_stats(dataset, cols, probs=(0.5,))
+        med = {c: per[c].quantiles[0] if per[c].quantiles else None for c in cols}
+        outs = ", ".join(f"coalesce({_q(c)}, {_num(med[c])}) AS {_q(c + IMPUTED)}" for c in cols)
         return SQLTransformer(statement=f"SELECT *, {outs} FROM __THIS__")
 
 
@@ -283,12 +285,17 @@ def coefficients(model: PipelineModel, features) -> list[tuple[str, float]]:
 
 def median_table(df: DataFrame, columns) -> DataFrame:
     """One row per column: exact interpolated median of its non-null values
-    (null if none) and its null count, from one aggregate."""
+    (null if none) and its null count, from per-value counts grouped by
+    column (see ``colstats``)."""
     cols = list(columns)
-    rows = ", ".join(
-        f"named_struct('feature', '{c}', 'median', CAST(percentile({_q(c)}, 0.5) AS DOUBLE), "
-        f"'n_missing', count_if({_q(c)} IS NULL))" for c in cols)
-    return df.selectExpr(f"inline(array({rows}))")
+    v, n = F.col("v"), F.col("n")
+    per = value_counts_long(df, cols).groupBy(F.col("c").alias("feature")).agg(
+        F.percentile(v, 0.5, n).cast("double").alias("median"),
+        F.sum(F.when(v.isNull(), n)).alias("n_missing"))
+    names = df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in cols])).alias("feature"))
+    return names.join(per, "feature", "left").select(
+        "feature", "median", F.coalesce("n_missing", F.lit(0)).alias("n_missing"))
 
 
 def apply_medians(df: DataFrame, medians: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import approx_quantiles, equal_width_bin, exact_quantiles, pearson
+from ..functions.stats import approx_quantiles, equal_width_bin, pearson
+from .colstats import column_stats
 from .reshape import melt, rows_of_structs
 
 
@@ -38,15 +39,22 @@ def class_means(df: DataFrame, label: str, continuous) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns, exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max per column, in one pass.
+    """Count, mean, sample std, min, quartiles and max per column.
 
-    ``exact`` uses interpolated quantiles (state grows with distinct values);
-    otherwise a sketch with rank error 1/accuracy.
+    ``exact`` takes interpolated quartiles from per-value counts grouped by
+    column (a second pass; state grows with distinct values, one column per
+    task); otherwise a sketch with rank error 1/accuracy in the same pass as
+    the moments.
     """
     probs = (0.25, 0.5, 0.75)
+    if exact:
+        per, _ = column_stats(df, columns, probs=probs)
     aggs = []
     for c in columns:
-        q = exact_quantiles(c, probs) if exact else approx_quantiles(c, probs, accuracy)
+        if exact:
+            q = F.array(*[F.lit(x).cast("double") for x in (per[c].quantiles or (None,) * 3)])
+        else:
+            q = approx_quantiles(c, probs, accuracy)
         aggs.append(
             F.struct(
                 F.lit(c).alias("column"),
@@ -202,11 +210,13 @@ def collinear_pairs(df: DataFrame, columns, threshold: float = 0.8) -> DataFrame
 
 
 def quartiles(df: DataFrame, columns, exact: bool = True, accuracy: int = 10000) -> dict:
-    """``{column: (q1, median, q3)}`` from one aggregate (a small record)."""
+    """``{column: (q1, median, q3)}`` (a small record): exact from per-value
+    counts grouped by column, or from one aggregate of fixed-size sketches."""
     probs = (0.25, 0.5, 0.75)
-    fn = (lambda c: exact_quantiles(c, probs)) if exact else (
-        lambda c: approx_quantiles(c, probs, accuracy))
-    row = df.agg(*[fn(c).alias(c) for c in columns]).first()
+    if exact:
+        per, _ = column_stats(df, columns, probs=probs)
+        return {c: per[c].quantiles or (None, None, None) for c in columns}
+    row = df.agg(*[approx_quantiles(c, probs, accuracy).alias(c) for c in columns]).first()
     return {c: tuple(row[c]) if row[c] is not None else (None, None, None) for c in columns}
 
 
