@@ -217,18 +217,26 @@ def roc_auc(preds: DataFrame, keys=GROUP) -> DataFrame:
 
 def youden_threshold(preds: DataFrame, keys=GROUP) -> DataFrame:
     """Point with the largest tpr - fpr per group (exact integer comparison of
-    tp*N - fp*P); ties go to the highest threshold.  Groups with both classes."""
-    roc = roc_curve(preds, keys)
-    keyed, kcols = _keyed(roc, keys)
-    pn = keyed.groupBy(*kcols).agg(F.max("tp").alias("P"), F.max("fp").alias("N"))
-    scored = keyed.join(pn, kcols).filter((F.col("P") > 0) & (F.col("N") > 0))
+    tp*N - fp*P); ties go to the highest threshold.  Groups with both classes.
+
+    The candidates are the ROC points (point 0 at +Infinity included), built
+    from the score points and the per-group class totals directly, so the
+    curve is computed once and never re-keyed.
+    """
+    pts, kcols = _score_points(preds, keys)
+    totals = _class_totals(pts, kcols).filter((F.col("P") > 0) & (F.col("N") > 0))
+    zero = totals.select(*kcols, "P", "N", F.lit(float("inf")).alias("threshold"),
+                         F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"))
+    body = pts.join(totals, kcols).select(*kcols, "P", "N", F.col("s").alias("threshold"), "fp", "tp")
+    cand = zero.unionByName(body)
     big = "decimal(38,0)"
     jnum = F.col("tp").cast(big) * F.col("N").cast(big) - F.col("fp").cast(big) * F.col("P").cast(big)
-    best = scored.groupBy(*kcols).agg(
-        F.max_by(F.struct("threshold", "tpr", "fpr"), F.struct(jnum, F.col("threshold"))).alias("b")
+    best = cand.groupBy(*kcols).agg(
+        F.max_by(F.struct("threshold", "tp", "fp", "P", "N"), F.struct(jnum, F.col("threshold"))).alias("b")
     )
-    return best.select(*_restore_keys(best, keys, kcols, preds), "b.threshold", "b.tpr", "b.fpr",
-                       (F.col("b.tpr") - F.col("b.fpr")).alias("j"))
+    tpr, fpr = _div(F.col("b.tp"), F.col("b.P")), _div(F.col("b.fp"), F.col("b.N"))
+    return best.select(*_restore_keys(best, keys, kcols, preds), "b.threshold", tpr.alias("tpr"),
+                       fpr.alias("fpr"), (tpr - fpr).alias("j"))
 
 
 def approx_roc_auc(preds: DataFrame, keys=GROUP, bins: int = 4096,
