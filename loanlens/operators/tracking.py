@@ -57,8 +57,10 @@ def latest_runs(runs: DataFrame, top: int = 5) -> DataFrame:
     run_id descending) with test AUC and CV AUC read from the metrics map
     (missing map, key or NaN give null).
 
-    A top-k per experiment: a hot experiment's window sorts only its own
-    runs; the run table is small relative to any data table.
+    A top-k per experiment written as ``row_number() <= top``, which Spark
+    plans with a partial group limit before the shuffle: each task sends at
+    most ``top`` rows per experiment, so a hot experiment costs no more than
+    any other.
     """
     w = Window.partitionBy("experiment").orderBy(F.col("start_time").desc(), F.col("run_id").desc())
     def metric(k):
