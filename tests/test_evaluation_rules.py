@@ -110,3 +110,47 @@ def test_selection_without_passing_model_takes_best_auc(spark):
     auc2 = spark.createDataFrame([("logistic_regression", 0.75), ("random_forest", 0.85)],
                                  "model string, auc double")
     assert S.select_model(S.auc_gate(auc2)).first()["model"] == "logistic_regression"
+
+
+def _brute_youden(ys, ps):
+    P, N = sum(ys), len(ys) - sum(ys)
+    if not P or not N:
+        return None
+    best = None
+    for t in [float("inf")] + sorted(set(ps), reverse=True):
+        tp = sum(1 for y, p in zip(ys, ps) if y == 1 and p >= t)
+        fp = sum(1 for y, p in zip(ys, ps) if y == 0 and p >= t)
+        key = (tp * N - fp * P, t)
+        if best is None or key > best[0]:
+            best = (key, t, tp / P, fp / N)
+    return best[1:]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_youden_and_auc_match_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    rows = []
+    for g in range(6):
+        n = rnd.randint(1, 40)
+        # Few distinct scores, so many ties; group 0 holds one class only and
+        # group 1 has scores that rank the classes backwards.
+        for _ in range(n):
+            y = 1 if g == 0 else rnd.randint(0, 1)
+            p = round(rnd.choice([0.1, 0.2, 0.5, 0.5, 0.8, 0.9]), 2)
+            if g == 1:
+                p = 0.2 if y == 1 else 0.8
+            rows.append((f"m{g}", "test", None, y, int(p >= 0.5), p))
+    preds = _preds(spark, rows)
+    got = {r["model"]: r for r in E.youden_threshold(preds).collect()}
+    auc = {r["model"]: r["auc"] for r in E.roc_auc(preds).collect()}
+    for g in range(6):
+        ys = [r[3] for r in rows if r[0] == f"m{g}"]
+        ps = [r[5] for r in rows if r[0] == f"m{g}"]
+        want = _brute_youden(ys, ps)
+        if want is None:
+            assert f"m{g}" not in got
+        else:
+            r = got[f"m{g}"]
+            assert (r["threshold"], r["tpr"], r["fpr"]) == pytest.approx(want)
+            assert r["j"] == pytest.approx(want[1] - want[2])
+        assert auc[f"m{g}"] == (None if _brute_auc(ys, ps) is None else pytest.approx(_brute_auc(ys, ps)))
