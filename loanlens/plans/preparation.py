@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,8 +159,10 @@ def prepare_winsorized_job(spark: SparkSession, tables_dir: str, output_path: st
     raw = load_raw(spark, tables_dir, null_tokens=False)
     raw_t = spec.raw_target
     raw = raw.withColumn(raw_t, null_na_tokens(raw_t)).filter(F.col(raw_t).isNotNull())
+    # Parsed once: kept (memory, spilling to disk) between the fitting pass
+    # and the staging pass, and released once the stage is written.
     parsed = C.parse_applications(raw.withColumnRenamed(raw_t, "_target_text"),
-                                  spec, keep=(ID, "_target_text"))
+                                  spec, keep=(ID, "_target_text")).persist(StorageLevel.MEMORY_AND_DISK)
     fills = C.fit_fill_values(parsed, spec.continuous, spec.codes)
     filled = C.apply_fill_values(parsed, fills)
     legal = C.filter_domains(filled, spec.code_legal)
@@ -168,6 +171,7 @@ def prepare_winsorized_job(spark: SparkSession, tables_dir: str, output_path: st
     deduped = C.drop_duplicate_rows(checked, spec.clean_columns, id_col=ID).select(
         ID, *spec.features, tgt)
     deduped = stage(deduped, spark, "winsorized-dedup")
+    parsed.unpersist()
     fences = FE.fit_fences(deduped, spec.continuous, k=k)
     capped = FE.winsorize_iqr(deduped, fences)
     v1 = capped.select(ID, *spec.features, tgt)
