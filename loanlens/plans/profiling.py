@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import profile as P
 from ..operators.features import derive_features, DERIVED
 from ..operators.features import apply_standardizer, fit_standardizer
-from .cleaning import cleaned, cleaned_table
+from .cleaning import CLEAN_CTES, CREDIT_COLUMNS, cleaned, cleaned_table
 from .tables import load_spec
 
 
@@ -94,8 +94,6 @@ def scaling_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statements over ``loan_applications`` stating what the reports
 # return on the credit column set; the tests compare the jobs with them.
 
-from .cleaning import CLEAN_CTES, CREDIT_COLUMNS  # noqa: E402
-
 _FEATS = [c for _, c, _ in CREDIT_COLUMNS]
 _CONT = [c for _, c, v in CREDIT_COLUMNS if v is None]
 _CODES = [c for _, c, v in CREDIT_COLUMNS if v is not None]

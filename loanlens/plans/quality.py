@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import clean as C
 from ..operators import quality as Q
 from ..sources.raw import RAW_DATA_COLUMNS
-from .cleaning import clean_pipeline, cleaned_table
+from .cleaning import CLEAN_CTES, CREDIT_COLUMNS, clean_pipeline, cleaned_table
 from .tables import load_raw, load_spec
 
 
@@ -90,8 +90,6 @@ def branch_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statements over ``loan_applications`` stating what the reports
 # return on the credit column set; the tests compare the jobs with them.
 
-from .cleaning import CLEAN_CTES, CREDIT_COLUMNS  # noqa: E402
-
 _FEATS = [c for _, c, _ in CREDIT_COLUMNS]
 _CONT = [c for _, c, v in CREDIT_COLUMNS if v is None]
 _CODES = [(c, v) for _, c, v in CREDIT_COLUMNS if v is not None]
