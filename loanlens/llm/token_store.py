@@ -14,12 +14,15 @@ come first; rows that share an id are ordered by their text.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,15 +37,21 @@ DOCUMENTS = pa.schema([(c, pa.int64()) for c in ("part", "start_in_part", "doc_i
 
 #: A space beside other white space: there the pieces between spaces don't encode on their own.
 _SPACES = re.compile(r" \s|\s ")
-#: Pieces whose ids a worker remembers before it starts anew.
-REMEMBERED = 500_000
+#: How byte-level BPE vocabularies split a text to words.
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Their letter for each byte: printable ones stand for themselves, the others follow from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_LETTERS = dict(zip((b for b in range(256) if b not in _PRINTABLE), count(256)))
+#: Pieces and words whose ids a worker remembers before it starts anew.
+REMEMBERED = 1_000_000
 
 
 class Encoder:
     """Encodes texts to little-endian 32-bit ids.
 
     A byte-level BPE vocabulary splits a text before each single space, so the
-    ids of "a b" are those of "a" and " b"; each distinct piece is encoded once.
+    ids of "a b" are those of "a" and " b".  Each distinct piece is split to the
+    vocabulary's words once, and each distinct word is encoded once.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -50,23 +59,44 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _word(self, word: str) -> bytes:
+        if word not in self.words:
+            letters = word.encode().decode("latin-1").translate(_LETTERS)
+            ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
+            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return self.words[word]
 
     def _learn(self, pieces: list[str]) -> None:
-        for piece, got in zip(pieces, self.tokenizer.encode_batch(pieces, add_special_tokens=False)):
-            self.known[piece] = np.array(got.ids, "<u4").tobytes()
+        if len(self.pieces) + len(self.words) > REMEMBERED:
+            self.pieces.clear()
+            self.words.clear()
+        for piece in pieces:
+            self.pieces[piece] = b"".join(map(self._word, _WORDS.findall(piece)))
 
     def encode(self, text: str) -> bytes:
-        if _SPACES.search(text):
+        if self.tokenizer.normalizer or _SPACES.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *rest = text.split(" ")
-        pieces = [first, *map(" ".__add__, rest)]
-        if new := set(pieces).difference(self.known):
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = set(pieces)
-            self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, pieces))
+        rest = [*map(" ".__add__, rest)]
+        for new in ([first] if first not in self.pieces else [], list(set(rest).difference(self.pieces))):
+            if new:
+                self._learn(new)
+        try:
+            return b"".join(map(self.pieces.__getitem__, [first, *rest]))
+        except KeyError:  # forgotten while learning
+            self._learn([first])
+            start = self.pieces[first]
+            self._learn(list(set(rest)))
+            return start + b"".join(map(self.pieces.__getitem__, rest))
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> Encoder:
+    """A worker's encoder, kept from task to task."""
+    return Encoder(tokenizer_json)
 
 
 class Segment:
@@ -99,7 +129,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, s
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = Encoder(shipped.value), TaskContext.get().partitionId(), 0
+        encode, part, first = encoder(shipped.value).encode, TaskContext.get().partitionId(), 0
         ids, docs, size = [], [], 0
 
         def closed() -> pa.RecordBatch:
@@ -111,7 +141,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, s
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids.append(doc_id)
-                docs.append(encoder.encode(text.as_py()) + end)
+                docs.append(encode(text.as_py()) + end)
                 size += len(docs[-1]) // 4
                 if size >= segment_tokens:
                     yield closed()
