@@ -14,16 +14,13 @@ import math
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasInputCols, HasLabelCol, HasWeightCol
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +30,7 @@ from .colstats import column_stats, value_counts_long
 IMPUTED = "__imp"
 SCALED = "__std"
 FEATURES = "features"
+CHANCE = "class_1_share"  # a tree model's class-1 probability
 
 
 def _q(name: str) -> str:
@@ -171,16 +169,20 @@ def _min_instances(settings: dict) -> int:
 
 
 def make_classifier(name: str, label: str, seed: int = 42):
-    """The unfitted classifier stage for a model name."""
+    """The unfitted classifier stage for a model name.
+
+    Trees regress the 0/1 label: its variance is half the Gini impurity, so they
+    split as Gini trees do, but keep the class-1 share of every leaf.  MLlib's
+    classifiers merge neighbouring leaves of equal majority and lose those shares.
+    """
     check_model_name(name)
     if name == "logistic_regression":
         return PenalizedLogisticRegression(featuresCol=FEATURES, labelCol=label)
+    shared = {"featuresCol": FEATURES, "labelCol": label, "predictionCol": CHANCE, "maxBins": MAX_BINS,
+              "seed": seed, "cacheNodeIds": True, "maxMemoryInMB": 1024}
     if name == "decision_tree":
-        return DecisionTreeClassifier(featuresCol=FEATURES, labelCol=label, impurity="gini",
-                                      maxBins=MAX_BINS, seed=seed)
-    return RandomForestClassifier(featuresCol=FEATURES, labelCol=label, impurity="gini",
-                                  featureSubsetStrategy="sqrt", bootstrap=True,
-                                  maxBins=MAX_BINS, seed=seed)
+        return DecisionTreeRegressor(**shared)
+    return RandomForestRegressor(featureSubsetStrategy="sqrt", bootstrap=True, **shared)
 
 
 def classifier_params(clf, name: str, settings: dict) -> dict:
@@ -217,9 +219,10 @@ def fit_pipeline(train: DataFrame, name: str, features, label: str, settings=Non
     return pipe.fit(train, classifier_params(clf, name, settings or {}))
 
 
-def auc_evaluator(label: str) -> BinaryClassificationEvaluator:
+def auc_evaluator(label: str, name: str) -> BinaryClassificationEvaluator:
     """Exact AUC of the class-1 probability (no down-sampling of the curve)."""
-    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label,
+    chance = "probability" if name == "logistic_regression" else CHANCE
+    return BinaryClassificationEvaluator(rawPredictionCol=chance, labelCol=label,
                                          metricName="areaUnderROC", numBins=0)
 
 
@@ -243,7 +246,7 @@ def grid_search(train: DataFrame, name: str, features, label: str, grid=None,
             seen[key] = len(maps)
             maps.append(pm)
         index.append(seen[key])
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=auc_evaluator(label),
+    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=auc_evaluator(label, name),
                         numFolds=k, foldCol=fold_col, parallelism=parallelism, seed=seed,
                         collectSubModels=collect_sub_models)
     model = cv.fit(train)
@@ -263,7 +266,7 @@ def best_index(means) -> int:
 def score(model: PipelineModel, df: DataFrame, keep=("application_id",)) -> DataFrame:
     """Class-1 probability and predicted label (1 when probability > 0.5)."""
     out = model.transform(df)
-    p1 = vector_to_array(F.col("probability"))[1]
+    p1 = F.col(CHANCE) if CHANCE in out.columns else vector_to_array(F.col("probability"))[1]
     return out.select(*keep, p1.alias("probability"),
                       (p1 > F.lit(0.5)).cast("int").alias("predicted_label"))
 

@@ -85,6 +85,36 @@ def test_tree_laws_and_importances(spark, data):
     assert M.feature_importances(again, FEATURES) == M.feature_importances(forest, FEATURES)
 
 
+def _gini_leaves(x, y, depth, least):
+    """Share of class 1 for each row by a plain Gini tree over all cuts."""
+    best = (0.0, None, None)
+    gini = lambda part: 2 * part.mean() * (1 - part.mean()) * len(part)
+    for c in range(x.shape[1]) if depth else ():
+        for cut in np.unique(x[:, c])[:-1]:
+            left = x[:, c] <= cut
+            if min(left.sum(), (~left).sum()) >= least:
+                gain = gini(y) - gini(y[left]) - gini(y[~left])
+                if gain > best[0] + 1e-9:
+                    best = (gain, c, cut)
+    out = np.full(len(y), y.mean())
+    if best[1] is not None:
+        left = x[:, best[1]] <= best[2]
+        for side in (left, ~left):
+            out[side] = _gini_leaves(x[side], y[side], depth - 1, least)
+    return out
+
+
+def test_tree_keeps_the_class_share_of_every_leaf(spark):
+    rng = np.random.default_rng(11)
+    x = rng.integers(0, 6, size=(300, 2)).astype(float)
+    y = (rng.random(300) < 0.55 + 0.07 * x[:, 0] - 0.02 * x[:, 1]).astype(int)
+    df = spark.createDataFrame([(i, *map(float, x[i]), int(y[i])) for i in range(300)],
+                               "application_id long, f1 double, f2 double, y int")
+    tree = M.fit_pipeline(df, "decision_tree", ["f1", "f2"], "y", {"max_depth": 3, "min_samples_leaf": 3})
+    got = [r["probability"] for r in M.score(tree, df).orderBy("application_id").collect()]
+    assert got == pytest.approx(_gini_leaves(x, y, 3, 3).tolist())
+
+
 def test_unknown_model_fails_before_fitting(spark, data):
     with pytest.raises(ValueError):
         M.fit_pipeline(data[0], "svm", FEATURES, "y")
