@@ -1,4 +1,4 @@
-"""Session helpers: shared scratch folders and size-checked broadcasts."""
+"""Session helpers: shared scratch folders and stage tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -14,12 +13,15 @@ def shared_root(spark: SparkSession) -> str:
 
     Stage tables, saved models and stream checkpoints live under it, so that
     they survive the loss of any executor.  Only when the session names no
-    folder (a local test session) is a fresh local one created and registered.
+    folder is a fresh local one created and registered, and only with a local
+    master: on a cluster each executor would write to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         # spark.checkpoint.dir cannot be changed on a running session; the
         # context's checkpoint folder can, and later calls find it there.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanlens-"))
@@ -34,17 +36,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/loanlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unhinted and the planner falls back
-    to a shuffle join.  ``df`` should be a small aggregate; counting it costs
-    one cheap job.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared root and read it back.
 

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from loanlens.session import scratch_path, shared_root
 
 
@@ -17,8 +19,8 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self):
-        self.dir = None
+    def __init__(self, master):
+        self.dir, self.master = None, master
 
     def getCheckpointDir(self):
         return self.dir
@@ -30,9 +32,9 @@ class _Context:
 class _Session:
     """Stands in for a session, so both settings can be controlled."""
 
-    def __init__(self, values):
+    def __init__(self, values, master="local[2]"):
         self.conf = _Conf(values)
-        self.sparkContext = _Context()
+        self.sparkContext = _Context(master)
 
 
 def test_named_folder_is_used_and_registered():
@@ -48,3 +50,9 @@ def test_unset_folder_falls_back_to_one_context_folder():
     assert first == s.sparkContext.dir and os.path.isdir(os.path.dirname(first))
     assert shared_root(s) == first
     assert scratch_path(s, "a") != scratch_path(s, "a")
+
+
+def test_a_cluster_needs_a_shared_folder():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(_Session({}, master="spark://host:7077"))
+    assert shared_root(_Session({"spark.checkpoint.dir": "/shared"}, master="yarn")) == "/shared"
