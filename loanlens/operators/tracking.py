@@ -22,7 +22,8 @@ def cv_results(trials: DataFrame) -> DataFrame:
         F.first("model_name").alias("model_name"),
         F.count(F.lit(1)).alias("n_folds"),
         F.count_if(bad).alias("_bad"),
-        F.avg(F.when(~bad, auc)).alias("_m"),
+        # Decimal sums don't depend on the order of the folds, so equal means tie.
+        F.avg(F.when(~bad, auc).cast("decimal(18,12)")).cast("double").alias("_m"),
         F.stddev_pop(F.when(~bad, auc)).alias("_s"),
     )
     mean = F.when(F.col("_bad") == 0, F.col("_m"))

@@ -5,16 +5,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import calibration as B
 from ..operators import evaluate as E
 from ..operators import selection as S
-from ..sources.predictions import read_prediction_log
-from .tables import table_path
+from ..sources.predictions import LOG_COLUMNS, read_prediction_log
+from .tables import load, load_as, table_path
 
 
 def predictions(spark: SparkSession, tables_dir: str, splits=None) -> DataFrame:
     return read_prediction_log(spark, table_path(tables_dir, "scored_applications"), splits)
 
 
+def _valid_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.valid_scores(load(spark, tables_dir, "scored_applications").select(*LOG_COLUMNS))
+
+
+def calibration_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.calibration_bins(_valid_scores(spark, tables_dir))
+
+
+def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    columns = "score_id long, model string, probability double, scored_at timestamp"
+    return B.score_drift(B.valid_scores(load_as(spark, tables_dir, "scored_applications", columns)))
+
+
+def threshold_cost_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.threshold_cost_curve(_valid_scores(spark, tables_dir))
+
+
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.confusion_counts(predictions(spark, tables_dir))
 
@@ -231,3 +249,35 @@ te AS (SELECT model, auc AS test_auc FROM auc WHERE split = 'test'),
 m AS (SELECT DISTINCT model FROM p)
 SELECT m.model, CAST(coalesce(n_folds, 0) AS BIGINT) AS n_folds, cv_auc_mean, cv_auc_std, test_auc
 FROM m LEFT JOIN cv ON m.model = cv.model LEFT JOIN te ON m.model = te.model"""
+
+_VALID = """v AS (
+  SELECT DISTINCT ON (score_id) *, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin
+  FROM scored_applications WHERE probability >= 0 AND probability <= 1
+)"""
+
+CALIBRATION_BINS_SQL = f"""WITH {_VALID}
+SELECT model, split, bin, count(*) AS n, avg(probability) AS mean_probability,
+  avg(CASE WHEN true_label = 1 THEN 1.0 ELSE 0.0 END) AS good_rate
+FROM v GROUP BY model, split, bin"""
+
+SCORE_DRIFT_SQL = f"""WITH {_VALID},
+m AS (SELECT *, CAST(date_trunc('month', scored_at) AS DATE) AS month FROM v),
+t AS (SELECT model, month, count(*) AS n, row_number() OVER (PARTITION BY model ORDER BY month) AS nth FROM m GROUP BY model, month),
+s AS (
+  SELECT t.model, t.month, t.n, t.nth, b.bin,
+    greatest((SELECT count(*) FROM m WHERE m.model = t.model AND m.month = t.month AND m.bin = b.bin) / t.n, 0.0001) AS share
+  FROM t, (SELECT unnest(range(10)) AS bin) b
+)
+SELECT a.model, a.month, a.n, sum((a.share - e.share) * ln(a.share / e.share)) AS psi
+FROM s a JOIN s e ON e.model = a.model AND e.bin = a.bin AND e.nth = 1 GROUP BY a.model, a.month, a.n"""
+
+THRESHOLD_COST_CURVE_SQL = f"""WITH {_VALID},
+p AS (SELECT model, split, probability AS threshold,
+    count(*) FILTER (WHERE true_label = 0) AS bad, count(*) FILTER (WHERE true_label = 1) AS good
+  FROM v GROUP BY ALL UNION ALL SELECT DISTINCT model, split, CAST('Infinity' AS DOUBLE), 0, 0 FROM v),
+c AS (SELECT model, split, threshold,
+    CAST(sum(bad) OVER (PARTITION BY model, split ORDER BY threshold DESC) AS BIGINT) AS fp,
+    CAST(sum(good) OVER (PARTITION BY model, split)
+      - sum(good) OVER (PARTITION BY model, split ORDER BY threshold DESC) AS BIGINT) AS fn FROM p),
+t AS (SELECT *, CAST(fp * 1856 + fn * 116 AS DOUBLE) AS total_cost FROM c)
+SELECT *, row_number() OVER (PARTITION BY model, split ORDER BY total_cost, threshold DESC) = 1 AS is_cheapest FROM t"""

@@ -153,7 +153,7 @@ def train_model_job(spark: SparkSession, prepared: Prepared, ws: Workspace, mode
                        F.count_if(F.col(spec.target) == 1).alias("c1")).first()
     row = (model_name, _params_text(points[best]), float(means[best]), float(stds[best]), k,
            counts["n"], len(spec.features), counts["c0"], counts["c1"],
-           dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+           dt.datetime.now(dt.timezone.utc))
     meta = spark.createDataFrame([row], TRAIN_META_SCHEMA)
     meta.write.mode("overwrite").json(ws.metadata(model_name))
     search = {"points": points, "means": means, "stds": stds}
@@ -431,7 +431,7 @@ def record_run(spark: SparkSession, prepared: Prepared, ws: Workspace, model_nam
                gate: float = 0.75, grid=None, k: int = 5) -> DataFrame:
     """Train and evaluate one model and append one record to the runs table
     (never rewriting earlier records).  Returns the appended record."""
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     run_id = time.time_ns() // 1000 * 10 + os.getpid() % 10
     meta, _, _ = train_model_job(spark, prepared, ws, model_name, grid, k)
     met = evaluate_model_job(spark, prepared, ws, model_name).first()

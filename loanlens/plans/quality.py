@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ..operators import clean as C
 from ..operators import quality as Q
+from ..operators.calibration import utc_day
 from ..sources.raw import RAW_DATA_COLUMNS
 from .cleaning import CLEAN_CTES, CREDIT_COLUMNS, clean_pipeline, cleaned_table
-from .tables import load_raw, load_spec
+from .tables import load_as, load_raw, load_spec
 
 
 def table_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,8 +73,8 @@ def branch_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in spec.features:
         incomplete = incomplete | F.col(c).isNull()
     illegal = F.lit(False)
-    for c in spec.codes:
-        illegal = illegal | F.coalesce(~F.col(c).isin(*spec.legal_values[c]), F.lit(False))
+    for c, legal in spec.code_legal.items():
+        illegal = illegal | F.coalesce(~F.col(c).isin(*legal), F.lit(False))
     lines = p.groupBy("branch_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(C.is_binary(spec.target)).alias("valid_target"),
@@ -86,6 +87,26 @@ def branch_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("clean_rows"), F.lit(0)).cast("long").alias("clean_rows"))
 
 
+def intake_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from submission to loading per UTC day of submission and branch, and
+    the share of lines that took over a day."""
+    micros = F.unix_micros("loaded_at") - F.unix_micros("received_at")
+    hours = 3_600_000_000
+    columns = "branch_id long, received_at timestamp, loaded_at timestamp"
+    lines = load_as(spark, tables_dir, "loan_applications", columns).select(
+        utc_day("received_at").alias("day"), "branch_id", micros.alias("m"))
+    return lines.groupBy("day", "branch_id").agg(
+        F.count(F.lit(1)).alias("lines"), (F.avg("m") / hours).alias("mean_hours"),
+        (F.percentile("m", F.lit(0.5)) / hours).alias("median_hours"), (F.max("m") / hours).alias("max_hours"),
+        (100 * F.count_if(F.col("m") > 24 * hours) / F.count(F.lit(1))).alias("late_pct"))
+
+
+INTAKE_LATENCY_SQL = """SELECT CAST(received_at AS DATE) AS day, branch_id, count(*) AS lines,
+  avg(m) / 3.6e9 AS mean_hours, median(m) / 3.6e9 AS median_hours, max(m) / 3.6e9 AS max_hours,
+  100.0 * count(*) FILTER (WHERE m > 86400000000) / count(*) AS late_pct
+FROM (SELECT *, epoch_us(loaded_at) - epoch_us(received_at) AS m FROM loan_applications) GROUP BY ALL"""
+
+
 # ------------------------------------------------------------------ SQL statements
 # DuckDB statements over ``loan_applications`` stating what the reports
 # return on the credit column set; the tests compare the jobs with them.

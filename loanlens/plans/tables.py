@@ -40,3 +40,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, name))
+
+
+def load_as(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """The named columns only; times declared as ``timestamp`` are UTC instants,
+    also where the file keeps them without a zone."""
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name))

@@ -26,7 +26,7 @@ def latest_runs(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame
 
 CV_RESULTS_SQL = """WITH c AS (
   SELECT run_id, candidate, first(model_name) AS model_name, count(*) AS n_folds,
-    CASE WHEN count(*) FILTER (WHERE auc IS NULL OR isnan(auc)) = 0 THEN avg(auc) END AS mean_auc,
+    CASE WHEN count(*) FILTER (WHERE auc IS NULL OR isnan(auc)) = 0 THEN avg(TRY_CAST(auc AS DECIMAL(18, 12))) END AS mean_auc,
     CASE WHEN count(*) FILTER (WHERE auc IS NULL OR isnan(auc)) = 0 THEN stddev_pop(auc) END AS std_auc
   FROM tuning_trials GROUP BY run_id, candidate
 ),

@@ -15,12 +15,12 @@ def clean_prediction_log(log: DataFrame, splits=None) -> DataFrame:
     probability) left out, optionally only some splits.
 
     Filters run before the deduplication so they reach the Parquet scan; the
-    deduplication is a hash aggregate on ``score_id`` with map-side combine.
+    copies are equal in all columns, so a hash aggregate with map-side combine drops them.
     """
     df = log.select(*LOG_COLUMNS).filter(F.col("probability").isNotNull())
     if splits is not None:
         df = df.filter(F.col("split").isin(*splits))
-    return df.dropDuplicates(["score_id"])
+    return df.distinct()
 
 
 def read_prediction_log(spark: SparkSession, path: str, splits=None) -> DataFrame:

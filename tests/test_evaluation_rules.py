@@ -154,3 +154,13 @@ def test_youden_and_auc_match_brute_force(spark, seed):
             assert (r["threshold"], r["tpr"], r["fpr"]) == pytest.approx(want)
             assert r["j"] == pytest.approx(want[1] - want[2])
         assert auc[f"m{g}"] == (None if _brute_auc(ys, ps) is None else pytest.approx(_brute_auc(ys, ps)))
+
+
+def test_equal_fold_means_share_a_rank(spark):
+    from loanlens.operators.tracking import cv_results
+
+    scores = {0: (0.1, 0.2, 0.3), 1: (0.3, 0.2, 0.1), 2: (0.2, 0.1, 0.1)}
+    trials = spark.createDataFrame([(1, c, "m", a) for c, aucs in scores.items() for a in aucs],
+                                   "run_id long, candidate int, model_name string, auc double")
+    got = {r["candidate"]: (r["rank"], r["is_best"]) for r in cv_results(trials).collect()}
+    assert got == {0: (1, True), 1: (1, False), 2: (3, False)}
