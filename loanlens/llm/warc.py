@@ -41,15 +41,26 @@ def record_id(*parts: str) -> str:
 
 def plain_text(page: str) -> str:
     """Visible text, one block a line, with entities resolved."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _DROPPED.sub(" ", page))))
-    return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
+    return _lines(_DROPPED.sub(" ", page))
+
+
+def _lines(body: str) -> str:
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", body)))
+    return "\n".join([" ".join(words) for words in map(str.split, text.split("\n")) if words])
 
 
 def links(page: str, base: str) -> list[str]:
     """Distinct link targets in order of appearance, made absolute where they can be."""
+    return _targets(_DROPPED.sub(" ", page), base)
+
+
+def _targets(body: str, base: str) -> list[str]:
     found = {}
-    for match in _LINK.finditer(_DROPPED.sub(" ", page)):
-        target = html.unescape(next(x for x in (*match.groups(), "") if x is not None)).strip()
+    for match in _LINK.finditer(body):
+        target = html.unescape(match[match.lastindex]).strip()
+        if target.startswith(("http://", "https://")):  # absolute as it stands
+            found[target] = None
+            continue
         try:
             found[urljoin(base, target)] = None
         except ValueError:  # not a URL, kept as it stands
@@ -58,20 +69,20 @@ def links(page: str, base: str) -> list[str]:
 
 
 def serialize(fields: dict[str, str], block: bytes) -> bytes:
-    """One gzip member that holds a WARC 1.1 record."""
+    """One gzip member that holds a WARC 1.1 record, compressed at the fastest level."""
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v)
-    return gzip.compress(f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n", 6, mtime=0)
+    return gzip.compress(f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n", 1, mtime=0)
 
 
 def derive(response_id: str, uri: str, date: str, headers: str, body: str) -> list[dict]:
     """The metadata and the conversion record of one response."""
-    title = _TITLE.search(body)
-    facts = [("title", " ".join(html.unescape(title[1]).split()) if title else ""), *(("outlink", x) for x in links(body, uri))]
+    title, visible = _TITLE.search(body), _DROPPED.sub(" ", body)
+    facts = [("title", " ".join(html.unescape(title[1]).split()) if title else ""), *(("outlink", x) for x in _targets(visible, uri))]
     facts += [("source-header", line) for line in headers.splitlines() if line.strip()]
     payload, out = digest(body.encode()), []
     for kind, content_type, content in (
         ("metadata", "application/warc-fields", "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in facts if v)),
-        ("conversion", "text/plain; charset=utf-8", plain_text(body)),
+        ("conversion", "text/plain; charset=utf-8", _lines(visible)),
     ):
         block = content.encode()
         row = {"warc_type": kind, "record_id": record_id(response_id, kind), "refers_to": response_id, "target_uri": uri,
