@@ -14,19 +14,28 @@ import hashlib
 import html
 import re
 import uuid
+from collections.abc import Iterator
+from itertools import batched
 from urllib.parse import urljoin
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-RECORDS = ("array<struct<warc_type:string,record_id:string,refers_to:string,target_uri:string,content_type:string,"
-           "block_digest:string,payload_digest:string,source_headers:string,content:string,record:binary>>")
+RECORD = pa.schema([*((c, pa.string()) for c in ("warc_type", "record_id", "refers_to", "target_uri", "content_type", "block_digest",
+                                                 "payload_digest", "source_headers", "content")), ("record", pa.binary())])
+#: Responses that are derived at once.
+BLOCK = 256
 
 _DROPPED = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b[^>]*>.*?</\1\s*>|<head\b[^>]*>.*?</head\s*>", re.S | re.I)
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+#: Paths that only need the page's host in front: no dots, queries or empty parts.
+_PLAIN_PATH = re.compile(r"(?:/[\w-]+)+")
+_HOST = re.compile(r"https?://[\w.:-]+(?=/|$)")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 
 
@@ -55,12 +64,15 @@ def links(page: str, base: str) -> list[str]:
 
 
 def _targets(body: str, base: str) -> list[str]:
-    found = {}
+    found, host = {}, _HOST.match(base)
     for match in _LINK.finditer(body):
         target = html.unescape(match[match.lastindex]).strip()
         if target.startswith(("http://", "https://")):  # absolute as it stands
             found[target] = None
             continue
+        if host and _PLAIN_PATH.fullmatch(target):
+            found[host[0] + target] = None
+            continue
         try:
             found[urljoin(base, target)] = None
         except ValueError:  # not a URL, kept as it stands
@@ -105,12 +117,21 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """
     given = {c: F.coalesce(F.col(c).cast("string"), F.lit("")) if c in responses.columns else F.lit("")
              for c in ("response_id", "uri", "date", "headers", "body")}
-
-    @F.pandas_udf(RECORDS)
-    def records(response_id: pd.Series, uri: pd.Series, date: pd.Series, headers: pd.Series, body: pd.Series) -> pd.Series:
-        return pd.Series([derive(i or record_id(u, digest(b.encode())), u, d, h, b) for i, u, d, h, b in zip(response_id, uri, date, headers, body)])
-
-    fields = re.findall(r"(\w+):", RECORDS)
-    passed = [c for c in responses.columns if c not in {*given, *fields}]
-    made = responses.select(*passed, F.explode(records(*given.values())).alias("_record"))
-    return made.select(*passed, *(F.col("_record")[f].alias(f) for f in fields))
+    passed = responses.select(*(c for c in responses.columns if c not in {*given, *RECORD.names}))
+    names, width = [*passed.columns, *RECORD.names], len(passed.columns)
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in batched(range(batch.num_rows), BLOCK):
+                block = batch.slice(rows[0], len(rows))
+                made = []
+                for i, uri, date, headers, body in zip(*(c.to_pylist() for c in block.columns[width:])):
+                    made += derive(i or record_id(uri, digest(body.encode())), uri, date, headers, body)
+                twice = [i // 2 for i in range(len(made))]
+                kept = [c.take(pa.array(twice)) for c in block.columns[:width]]
+                fields = [pa.array([r[f.name] for r in made], f.type) for f in RECORD]
+                yield pa.RecordBatch.from_arrays(kept + fields, names=names)
+
+    # The given fields follow the passed columns and are read by their place.
+    source = responses.select(*passed.columns, *given.values())
+    return source.mapInArrow(records, StructType(passed.schema.fields + from_arrow_schema(RECORD).fields))
