@@ -117,7 +117,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """
     given = {c: F.coalesce(F.col(c).cast("string"), F.lit("")) if c in responses.columns else F.lit("")
              for c in ("response_id", "uri", "date", "headers", "body")}
-    passed = responses.select(*(c for c in responses.columns if c not in {*given, *RECORD.names}))
+    passed = responses.select(*(c for c in responses.columns if c.lower() not in {*given, *RECORD.names}))
     names, width = [*passed.columns, *RECORD.names], len(passed.columns)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +132,5 @@ def derive_records(responses: DataFrame) -> DataFrame:
                 fields = [pa.array([r[f.name] for r in made], f.type) for f in RECORD]
                 yield pa.RecordBatch.from_arrays(kept + fields, names=names)
 
-    # The given fields follow the passed columns and are read by their place.
-    source = responses.select(*passed.columns, *given.values())
+    source = responses.select(*passed.columns, *(value.alias(c) for c, value in given.items()))
     return source.mapInArrow(records, StructType(passed.schema.fields + from_arrow_schema(RECORD).fields))

@@ -25,3 +25,17 @@ def test_records_refer_to_their_response(spark):
         assert warc.digest(r["content"].encode()) == r["block_digest"]
     assert len({r["record_id"] for r in made}) == 4
     assert warc.derive_records(table.limit(0)).count() == 0
+
+
+def test_a_page_without_metadata_gets_its_own_id(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/p/q", PAGE, "x"), (2, None, "", "y")], "page_id long, uri string, body string, Record string")
+    made = warc.derive_records(pages).orderBy("page_id", "warc_type").collect()
+    assert [(r["page_id"], r["warc_type"]) for r in made] == [(1, "conversion"), (1, "metadata"), (2, "conversion"), (2, "metadata")]
+    assert len({r["refers_to"] for r in made}) == 2 and made[2]["content"] == ""
+
+
+def test_paths_join_to_their_host():
+    page = "".join(f"<a href='{x}'>" for x in ("/a/b-c", "/a/../b", "//c.example/d", "e", "/f?g", "#h"))
+    assert warc.links(page, "http://a.example:80/p/q") == [
+        "http://a.example:80/a/b-c", "http://a.example:80/b", "http://c.example/d", "http://a.example:80/p/e",
+        "http://a.example:80/f?g", "http://a.example:80/p/q#h"]
