@@ -51,14 +51,15 @@ class Encoder:
 
     A byte-level BPE vocabulary splits a text before each single space, so the
     ids of "a b" are those of "a" and " b".  Each distinct piece is split to the
-    vocabulary's words once, and each distinct word is encoded once.
+    vocabulary's words once, and each distinct word is encoded once.  Texts that
+    hold an added token, such as "<|endoftext|>", go to the library as a whole.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -77,7 +78,7 @@ class Encoder:
             self.pieces[piece] = b"".join(map(self._word, _WORDS.findall(piece)))
 
     def encode(self, text: str) -> bytes:
-        if self.tokenizer.normalizer or _SPACES.search(text):
+        if self.tokenizer.normalizer or _SPACES.search(text) or any(t in text for t in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *rest = text.split(" ")
         rest = [*map(" ".__add__, rest)]

@@ -4,7 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from loanlens.llm import token_store
 from loanlens.session import scratch_path
@@ -33,6 +33,15 @@ def test_files_hold_the_ids_of_every_document(spark, docs, tokenizer):
         start += len(ids)
 
 
+def test_added_tokens_keep_their_own_ids(tokenizer):
+    tokenizer.add_special_tokens(["<|end|>"])
+    tokenizer.add_tokens([AddedToken("the hat", lstrip=True)])
+    encode = token_store.Encoder(tokenizer.to_str()).encode
+    for text in ["a <|end|> b", "<|end|>", "a<|end|>the", "the cat and the hat", "<|end| >"]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokenizer.token_to_id("<|end|>") in np.frombuffer(encode("a <|end|> b"), "<u4")
+
+
 def test_a_segment_tells_where_a_token_occurs(spark, docs, tokenizer):
     path = scratch_path(spark, "tokens")
     token_store.write_tokens(docs(["the a", "a the the"]), path, tokenizer.to_str(), end_id=2)
