@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stage
@@ -63,6 +63,16 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return met.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct()
 
 
+def _first_of_groups(rows: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the smallest ``first`` of its group."""
+    prints = stage(rows.groupBy("fingerprint").agg(F.min(first).alias("own")), rows.sparkSession, "distinct-fingerprints")
+    roots = connected_components(fingerprint_links(prints, max_bits))
+    linked = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    smallest = linked.groupBy("root").agg(F.min("own").alias("first"))
+    members = linked.join(smallest, "root").select("fingerprint", "first")
+    return prints.join(members, "fingerprint", "left").select("fingerprint", F.coalesce("first", "own").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (signed long) and ``component_id``, the
     smallest ``doc_id`` reachable over links, of every row.
@@ -70,24 +80,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     Texts without words share fingerprint 0 and are linked like any others; a
     component whose ids are all null has a null id.
     """
-    spark = docs.sparkSession
-    rows = stage(with_fingerprint(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint"), spark, "fingerprints")
-    prints = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), spark, "distinct-fingerprints")
-    roots = connected_components(fingerprint_links(prints, max_bits))
-    linked = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = linked.join(smallest, "root").select("fingerprint", "component_id")
-    named = prints.join(members, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    rows = with_fingerprint(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint")
+    rows = stage(rows, docs.sparkSession, "fingerprints")
+    named = _first_of_groups(rows, F.col("doc_id"), max_bits).withColumnRenamed("first", "component_id")
     return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first_of_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """One document of each near-duplicate group: the one whose id names the
-    group.  Of repeated rows with that id one stays."""
-    groups = near_duplicates(docs, shingle_words, max_bits).groupBy("doc_id", "component_id").count()
-    kept = groups.filter(F.equal_null("doc_id", "component_id")).select("doc_id", (F.col("count") > 1).alias("repeated"))
-    same = F.equal_null(docs["doc_id"], kept["doc_id"])
-    first = docs.join(kept, same).select(*(docs[c] for c in docs.columns), kept["repeated"])
-    # Only rows with a repeated id need their texts shuffled once more.
-    again = first.filter("repeated").dropDuplicates(["doc_id"])
-    return first.filter("not repeated").union(again).drop(kept["repeated"])
+    """One document of each near-duplicate group: one with the group's smallest id,
+    or any if no document of the group has an id.
+
+    Rows are numbered and written first, so ids may be missing or repeated.
+    """
+    spark = docs.sparkSession
+    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), spark, "numbered")
+    rows = with_fingerprint(numbered.select("_row", "doc_id", "text"), shingle_words).select("_row", "doc_id", "fingerprint")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = _first_of_groups(stage(rows, spark, "fingerprints"), first, max_bits).select("first._row").distinct()
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)

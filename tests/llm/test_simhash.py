@@ -68,3 +68,11 @@ def test_documents_are_grouped_and_one_stays(docs):
     kept = simhash.keep_first_of_group(docs(texts, 10).union(docs(texts[:1], 10)))
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
     assert simhash.near_duplicates(docs([])).count() == 0
+
+
+def test_missing_and_shared_ids_lose_no_group(spark):
+    rows = [(None, "red apples grow here"), (None, "a boat on the lake"), (None, "A boat on the LAKE"), (7, "seven green bottles"),
+            (7, "snow fell all night"), (8, "snow fell all night"), (3, "one more line of words"), (None, "one more line of words")]
+    kept = simhash.keep_first_of_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in kept) == [
+        (0, "a boat on the lake"), (0, "red apples grow here"), (3, "one more line of words"), (7, "seven green bottles"), (7, "snow fell all night")]
