@@ -31,3 +31,28 @@ def test_odd_rows_have_a_chance(docs):
     assert sorted(r["n_tokens"] for r in rows) == [0, 0, 2, 2]
     assert all(0 <= r["probability"] <= 1 for r in rows)
     assert sample_mixture(docs([]), ["source"], share=0.5).count() == 0
+
+
+@pytest.fixture
+def many_sources(spark):
+    """100 sources of 30 documents each."""
+    return spark.range(3_000).select(F.col("id").alias("doc_id"), F.lit("four words in it").alias("text"),
+                                     F.format_string("site%02d", F.col("id") % 100).alias("source"), (F.col("id") % 7 % 2).alias("lang"))
+
+
+def test_every_value_has_its_own_share(many_sources):
+    rows = sample_mixture(many_sources, ["source"], share=0.5).select("probability").distinct().collect()
+    assert [r["probability"] for r in rows] == pytest.approx([0.5] * len(rows))
+    targets = {"source": {f"site{i:02d}": 0.02 if i >= 90 else 0.8 / 90 for i in range(100)}}
+    mixed = sample_mixture(many_sources, ["source"], share=0.3, targets=targets)
+    chances = {r["source"]: r["probability"] for r in mixed.select("source", "probability").distinct().collect()}
+    assert chances == pytest.approx({s: 30 * t for s, t in targets["source"].items()})
+
+
+def test_many_cells_are_raked_alike(many_sources):
+    targets = {"source": {"site00": 0.02, "site01": 0.015, "(other)": 0.965}}
+    chances = []
+    for cells in (0, 1000):
+        mixed = sample_mixture(many_sources, ["source", "lang"], share=0.4, targets=targets, local_cells=cells)
+        chances.append({r["doc_id"]: r["probability"] for r in mixed.collect()})
+    assert len(chances[0]) == 3_000 and chances[0] == pytest.approx(chances[1])
