@@ -3,7 +3,8 @@
 Groups of documents that must stay together are ordered by a 64-bit key.  The
 smallest capacity at which the groups, taken in order, fit into the wanted number
 of shards is found by binary search with a greedy check, and the shards are cut
-there.
+there.  A group that outweighs a mean shard would leave others empty, so it first gets
+a shard to itself and the rest are cut over the remaining shards.
 
 Group sizes stay distributed.  The search sees sums over key ranges, at most
 ``DETAIL`` of them at a time: they bound the capacity and every cut from both
@@ -110,18 +111,36 @@ def _between(key: Column, cuts: list[int], first: int = 0) -> Column:
         _between(key, cuts[middle + 1:], first + middle + 1))
 
 
+def oversized(groups: DataFrame, shards: int) -> list[int]:
+    """Keys of the groups that each outweigh a mean shard of what the larger ones leave."""
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    keys = []
+    for r in groups.orderBy(F.desc("size"), "key").limit(shards - 1).collect():
+        if r["size"] * (shards - len(keys)) <= total:
+            break
+        keys.append(r["key"])
+        total -= r["size"]
+    return keys
+
+
 def assign_shards(docs: DataFrame, shards: int, overhead: int = 16) -> DataFrame:
     """Add ``size`` (UTF-8 bytes of ``text`` plus ``overhead``), ``shard`` (from 0)
     and ``slot`` (gapless from 0 in each shard) to every row.
 
-    Rows of equal text share a shard; null and empty texts count as equal.  The
-    largest shard is as small as the groups' key order allows.
+    Rows of equal text share a shard; null and empty texts count as equal.  Texts
+    whose copies outweigh a mean shard have the last shards to themselves; the largest
+    of the others is as small as the groups' key order allows.
     """
     text = F.coalesce("text", F.lit(""))
     sized = docs.withColumns({"size": F.octet_length(text).cast("long") + overhead, "_key": F.xxhash64(text)})
     groups = sized.groupBy(F.col("_key").alias("key")).agg(F.sum("size").alias("size"))
-    cuts = minimax_cuts(stage(groups, docs.sparkSession, "group-sizes"), shards)
-    placed = sized.withColumn("shard", _between(F.col("_key"), cuts)).drop("_key")
+    groups = stage(groups, docs.sparkSession, "group-sizes")
+    alone = oversized(groups, shards)
+    cuts = minimax_cuts(groups.filter(~F.col("key").isin(alone)), shards - len(alone))
+    shard = _between(F.col("_key"), cuts)
+    for i, key in enumerate(alone, start=shards - len(alone)):
+        shard = F.when(F.col("_key") == key, i).otherwise(shard)
+    placed = sized.withColumn("shard", shard).drop("_key")
     return with_slots(placed, "shard")
 
 

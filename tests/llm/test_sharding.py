@@ -43,3 +43,14 @@ def test_few_rows_no_rows_and_clashing_names(docs):
     assert {r["shard"] for r in few.collect()} <= set(range(5))
     assert few.columns.count("slot") == few.columns.count("shard") == 1
     assert assign_shards(docs([]), shards=5).count() == 0
+
+
+def test_a_very_common_text_leaves_no_shard_empty(docs):
+    texts = ["the same text " * 9] * 400 + ["another one " * 9] * 250 + [f"{i} " * 20 for i in range(2000)]
+    sizes, homes = defaultdict(int), defaultdict(set)
+    for r in assign_shards(docs(texts), shards=12).collect():
+        sizes[r["shard"]] += r["size"]
+        homes[r["shard"]].add(r["text"])
+    rest = [size for shard, size in sizes.items() if len(homes[shard]) > 1]
+    assert set(sizes) == set(range(12)) and len(rest) == 10
+    assert max(rest) - min(rest) < 0.03 * max(rest)
