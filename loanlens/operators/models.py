@@ -1,6 +1,9 @@
 """Classifiers on Spark MLlib: preprocessing estimators, the model factory,
 grid search by stratified cross-validation, scoring, and model explanation.
 
+The search fits preprocessing once for each fold, and trees once for each fold and
+leaf size: ``trees`` reads every other grid point off the largest forest.
+
 Preprocessing that must be refitted on every fold is written as small
 estimators whose fitted form is a ``SQLTransformer`` with the statistics
 inlined, so a fitted pipeline holds only native stages and saves and reloads
@@ -11,21 +14,26 @@ from __future__ import annotations
 
 import itertools
 import math
+from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
-from pyspark import keyword_only
+from pyspark import inheritable_thread_target, keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasInputCols, HasLabelCol, HasWeightCol
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stage
 from .colstats import column_stats, value_counts_long
+from .evaluate import roc_auc
+from .sampling import balanced_weights
+from .trees import Cut, cut_scores, with_min_split
 
 IMPUTED = "__imp"
 SCALED = "__std"
@@ -146,7 +154,12 @@ DEFAULT_SETTINGS = {
 }
 
 MAX_DEPTH = 30  # deepest tree MLlib builds; stands in for unlimited depth
-MAX_BINS = 128
+MAX_BINS = 32  # cut points tried for a feature; more cost time and memory in proportion
+WEIGHT = "class_weight"
+LEAF = "leaf"
+#: Training rows that fill a partition.  Each partition reports on every tree node, so
+#: small training sets are fitted faster in few partitions.
+ROWS_PER_PARTITION = 50_000
 
 
 def check_model_name(name: str) -> None:
@@ -160,101 +173,151 @@ def expand_grid(grid: dict) -> list[dict]:
     return [dict(zip(keys, vals)) for vals in itertools.product(*(grid[k] for k in keys))]
 
 
-def _min_instances(settings: dict) -> int:
-    # MLlib has no minimum split size; a node of fewer than 2m rows cannot
-    # produce two children of m rows, so the larger bound stands in for both.
-    leaf = int(settings.get("min_samples_leaf", 1))
-    split = int(settings.get("min_samples_split", 2))
-    return max(leaf, math.ceil(split / 2), 1)
+def complete_settings(name: str, settings: dict) -> dict:
+    """One grid point with defaults filled in; unknown names and class weights fail."""
+    check_model_name(name)
+    full = {**DEFAULT_SETTINGS[name], WEIGHT: None, **settings}
+    unknown = set(full) - set(DEFAULT_SETTINGS[name]) - {WEIGHT}
+    if unknown:
+        raise ValueError(f"unknown settings of {name}: {', '.join(sorted(unknown))}")
+    if full[WEIGHT] not in (None, "balanced"):
+        raise ValueError(f"class_weight must be None or 'balanced', not {full[WEIGHT]!r}")
+    if "max_depth" in full:
+        full["max_depth"] = MAX_DEPTH if full["max_depth"] in (None, "None") else min(int(full["max_depth"]), MAX_DEPTH)
+    return full
+
+
+def preprocessing(features) -> Pipeline:
+    """Median imputation and standardization into one vector column."""
+    features = list(features)
+    return Pipeline(stages=[
+        MedianImputer(inputCols=features),
+        PopulationScaler(inputCols=[c + IMPUTED for c in features]),
+        VectorAssembler(inputCols=[c + SCALED for c in features], outputCol=FEATURES),
+    ])
 
 
-def make_classifier(name: str, label: str, seed: int = 42):
-    """The unfitted classifier stage for a model name.
+def fit_classifier(vectors: DataFrame, name: str, label: str, settings: dict, seed: int = 42, max_bins: int = MAX_BINS):
+    """Fit one classifier on ``features`` and ``label``.  Balanced class weights are
+    those of the rows being fitted.
 
     Trees regress the 0/1 label: its variance is half the Gini impurity, so they
     split as Gini trees do, but keep the class-1 share of every leaf.  MLlib's
     classifiers merge neighbouring leaves of equal majority and lose those shares.
     """
-    check_model_name(name)
+    s = complete_settings(name, settings)
+    weight = "weight" if s[WEIGHT] else None
+    if weight:
+        vectors = balanced_weights(vectors, label, weight)
     if name == "logistic_regression":
-        return PenalizedLogisticRegression(featuresCol=FEATURES, labelCol=label)
-    shared = {"featuresCol": FEATURES, "labelCol": label, "predictionCol": CHANCE, "maxBins": MAX_BINS,
-              "seed": seed, "cacheNodeIds": True, "maxMemoryInMB": 1024}
+        return PenalizedLogisticRegression(C=float(s["C"]), featuresCol=FEATURES, labelCol=label, weightCol=weight).fit(vectors)
+    shared = {"featuresCol": FEATURES, "labelCol": label, "predictionCol": CHANCE, "leafCol": LEAF,
+              "maxDepth": s["max_depth"], "minInstancesPerNode": int(s["min_samples_leaf"]), "maxBins": max_bins,
+              "seed": seed, "cacheNodeIds": True, **({"weightCol": weight} if weight else {})}
     if name == "decision_tree":
-        return DecisionTreeRegressor(**shared)
-    return RandomForestRegressor(featureSubsetStrategy="sqrt", bootstrap=True, **shared)
+        model = DecisionTreeRegressor(**shared).fit(vectors)
+    else:
+        model = RandomForestRegressor(numTrees=int(s["n_estimators"]), featureSubsetStrategy="sqrt", **shared).fit(vectors)
+    if int(s["min_samples_split"]) > 2 * int(s["min_samples_leaf"]):
+        model = with_min_split(model, vectors.sparkSession, int(s["min_samples_split"]))
+    return model
 
 
-def classifier_params(clf, name: str, settings: dict) -> dict:
-    """MLlib parameter values on ``clf`` for one set of model settings."""
-    s = {**DEFAULT_SETTINGS[name], **settings}
-    if name == "logistic_regression":
-        return {clf.C: float(s["C"])}
-    depth = s.get("max_depth")
-    depth = MAX_DEPTH if depth in (None, "None") else min(int(depth), MAX_DEPTH)
-    out = {clf.maxDepth: depth, clf.minInstancesPerNode: _min_instances(s)}
-    if name == "random_forest":
-        out[clf.numTrees] = int(s["n_estimators"])
-    return out
-
-
-def build_pipeline(name: str, features, label: str, seed: int = 42):
-    """Median imputation, standardization and the classifier as one unit
-    (fitted as a whole on each training set).  Returns (pipeline, classifier)."""
-    features = list(features)
-    clf = make_classifier(name, label, seed)
-    stages = [
-        MedianImputer(inputCols=features),
-        PopulationScaler(inputCols=[c + IMPUTED for c in features]),
-        VectorAssembler(inputCols=[c + SCALED for c in features], outputCol=FEATURES),
-        clf,
-    ]
-    return Pipeline(stages=stages), clf
+def training_vectors(prepared: PipelineModel, rows: DataFrame, label: str) -> DataFrame:
+    """The preprocessed rows as written vectors, in partitions that suit their number.
+
+    Seeded forests draw rows by place, so rows are placed by content, not by arrival."""
+    names = [c for c in prepared.transform(rows.limit(0)).columns if c.endswith(SCALED)]
+    keyed = prepared.transform(rows).select(FEATURES, label, F.xxhash64(label, *names).alias("_key"))
+    vectors = stage(keyed, rows.sparkSession, "vectors")
+    placed = vectors.repartition(max(1, vectors.count() // ROWS_PER_PARTITION), "_key")
+    return placed.sortWithinPartitions("_key").select(FEATURES, label)
 
 
 def fit_pipeline(train: DataFrame, name: str, features, label: str, settings=None,
                  seed: int = 42) -> PipelineModel:
-    check_model_name(name)
-    pipe, clf = build_pipeline(name, features, label, seed)
-    return pipe.fit(train, classifier_params(clf, name, settings or {}))
-
-
-def auc_evaluator(label: str, name: str) -> BinaryClassificationEvaluator:
-    """Exact AUC of the class-1 probability (no down-sampling of the curve)."""
-    chance = "probability" if name == "logistic_regression" else CHANCE
-    return BinaryClassificationEvaluator(rawPredictionCol=chance, labelCol=label,
-                                         metricName="areaUnderROC", numBins=0)
-
+    """Preprocessing and classifier as one fitted unit."""
+    settings = complete_settings(name, settings or {})
+    prepared = preprocessing(features).fit(train)
+    model = fit_classifier(training_vectors(prepared, train, label), name, label, settings, seed)
+    return PipelineModel(stages=[*prepared.stages, model])
+
+
+@dataclass
+class Search:
+    """Grid points and each one's AUC on every fold."""
+
+    points: list[dict]
+    fold_scores: list[list[float]]
+
+    @property
+    def means(self) -> list[float]:
+        return [sum(s) / len(s) for s in self.fold_scores]
+
+    @property
+    def stds(self) -> list[float]:
+        return [math.sqrt(sum((v - m)**2 for v in s) / len(s)) for s, m in zip(self.fold_scores, self.means)]
+
+
+def _shared_fits(name: str, points: list[dict]) -> list[tuple[dict, list[int]]]:
+    """Settings to fit, each with the grid points that its model answers."""
+    groups: dict[tuple, list[int]] = {}
+    full = [complete_settings(name, p) for p in points]
+    for i, p in enumerate(full):
+        groups.setdefault((p.get("C"), p.get("min_samples_leaf"), p[WEIGHT]), []).append(i)
+    fits = []
+    for members in groups.values():
+        largest = dict(full[members[0]])
+        for size in {"n_estimators", "max_depth"} & set(largest):
+            largest[size] = max(full[i][size] for i in members)
+        if name != "logistic_regression":
+            largest["min_samples_split"] = 2
+        fits.append((largest, members))
+    return fits
+
+
+def _chances(name: str, model, held_out: DataFrame, points: list[dict]) -> DataFrame:
+    """Held-out rows with ``chances``, the class-1 probability at every point."""
+    scored = model.transform(held_out)
+    if name == "logistic_regression":
+        one = vector_to_array("probability")[1]
+        return scored.withColumn("chances", F.array(*[one] * len(points)))
+    if name == "decision_tree":
+        scored = scored.withColumn(LEAF, array_to_vector(F.array(LEAF)))
+    cuts = [(int(p.get("n_estimators", 1)), Cut(p["max_depth"], int(p["min_samples_split"]))) for p in points]
+    return scored.withColumn("chances", cut_scores(model, held_out, cuts, LEAF))
 
-def grid_search(train: DataFrame, name: str, features, label: str, grid=None,
-                fold_col: str = "fold", k: int = 5, seed: int = 42, parallelism: int = 4,
-                collect_sub_models: bool = False):
-    """Score every grid point by mean AUC over the folds in ``fold_col``;
-    preprocessing is refitted inside each fold.  Points that map to the same
-    MLlib settings are fitted once.  Raises on a NaN score.
 
-    Returns (points, means, stds, cv_model, index of each point's settings).
-    """
-    check_model_name(name)
+def grid_search(train: DataFrame, name: str, features, label: str, grid=None, fold_col: str = "fold",
+                k: int = 5, seed: int = 42, parallelism: int = 8) -> Search:
+    """AUC of every grid point on every fold in ``fold_col``, preprocessing fitted on the
+    other folds.  Fits run side by side.  Raises when a fold has no AUC."""
+    spark = train.sparkSession
     points = expand_grid(grid if grid is not None else DEFAULT_GRIDS[name])
-    pipe, clf = build_pipeline(name, features, label, seed)
-    maps, index, seen = [], [], {}
-    for p in points:
-        pm = classifier_params(clf, name, p)
-        key = tuple(sorted((param.name, v) for param, v in pm.items()))
-        if key not in seen:
-            seen[key] = len(maps)
-            maps.append(pm)
-        index.append(seen[key])
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=auc_evaluator(label, name),
-                        numFolds=k, foldCol=fold_col, parallelism=parallelism, seed=seed,
-                        collectSubModels=collect_sub_models)
-    model = cv.fit(train)
-    means = [model.avgMetrics[i] for i in index]
-    stds = [model.stdMetrics[i] for i in index]
-    if any(m is None or math.isnan(m) for m in means):
+    full = [complete_settings(name, p) for p in points]
+
+    def prepare(fold: int):
+        fitted = preprocessing(features).fit(train.filter(F.col(fold_col) != fold))
+        return tuple(training_vectors(fitted, train.filter(rows), label) for rows in (F.col(fold_col) != fold, F.col(fold_col) == fold))
+
+    def run(job):
+        fold, (settings, members) = job
+        fit_rows, held_out = folds[fold]
+        model = fit_classifier(fit_rows, name, label, settings, seed)
+        scored = _chances(name, model, held_out, [full[i] for i in members])
+        scored = scored.select(F.col(label).alias("true_label"), F.posexplode("chances").alias("_at", "probability"))
+        candidate = F.get(F.array(*map(F.lit, members)), F.col("_at"))
+        return stage(scored.select(F.lit(fold).alias("fold"), candidate.alias("candidate"), "true_label", "probability"), spark, "fold-scores")
+
+    with ThreadPool(parallelism) as pool:
+        folds = pool.map(inheritable_thread_target(spark)(prepare), range(k), chunksize=1)
+        fits = sorted(_shared_fits(name, points), key=lambda fit: fit[0].get("min_samples_leaf", 1))
+        scored = pool.map(inheritable_thread_target(spark)(run), [(f, fit) for fit in fits for f in range(k)], chunksize=1)
+    areas = {(r["candidate"], r["fold"]): r["auc"] for r in roc_auc(reduce(DataFrame.unionByName, scored), ("candidate", "fold")).collect()}
+    scores = [[areas.get((i, f)) for f in range(k)] for i in range(len(points))]
+    if any(v is None or math.isnan(v) for s in scores for v in s):
         raise ValueError("a cross-validation score is NaN; the search cannot pick a model")
-    return points, means, stds, model, index
+    return Search(points, scores)
 
 
 def best_index(means) -> int:

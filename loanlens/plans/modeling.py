@@ -134,29 +134,26 @@ def with_folds(spark: SparkSession, train: DataFrame, label: str, k: int, seed:
 
 
 def train_model_job(spark: SparkSession, prepared: Prepared, ws: Workspace, model_name: str,
-                    grid=None, k: int = 5, seed: int = SEED, parallelism: int = 4):
+                    grid=None, k: int = 5, seed: int = SEED):
     """Grid search on the train split, refit the best point on all train rows,
-    save the pipeline and a metadata record.  Returns (metadata, model,
-    search details)."""
+    save the pipeline and a metadata record.  Returns (metadata, model, search)."""
     M.check_model_name(model_name)
     if not 2 <= k <= 10:
         raise ValueError(f"fold count must be between 2 and 10, got {k}")
     spec = prepared.spec
     train = with_folds(spark, prepared.unscaled(spark, "train"), spec.target, k, seed)
-    points, means, stds, cvm, _ = M.grid_search(train, model_name, spec.features, spec.target,
-                                                grid, "fold", k, seed, parallelism)
-    best = M.best_index(means)
-    model = cvm.bestModel
+    search = M.grid_search(train, model_name, spec.features, spec.target, grid, "fold", k, seed)
+    best = M.best_index(search.means)
+    model = M.fit_pipeline(train, model_name, spec.features, spec.target, search.points[best], seed)
     model.write().overwrite().save(ws.model(model_name))
     counts = train.agg(F.count(F.lit(1)).alias("n"),
                        F.count_if(F.col(spec.target) == 0).alias("c0"),
                        F.count_if(F.col(spec.target) == 1).alias("c1")).first()
-    row = (model_name, _params_text(points[best]), float(means[best]), float(stds[best]), k,
+    row = (model_name, _params_text(search.points[best]), search.means[best], search.stds[best], k,
            counts["n"], len(spec.features), counts["c0"], counts["c1"],
            dt.datetime.now(dt.timezone.utc))
     meta = spark.createDataFrame([row], TRAIN_META_SCHEMA)
     meta.write.mode("overwrite").json(ws.metadata(model_name))
-    search = {"points": points, "means": means, "stds": stds}
     return meta, model, search
 
 
@@ -375,11 +372,10 @@ def grid_search(spark: SparkSession, tables_dir: str, model_name: str = "logisti
     ws, prepared = workspace_for(spark, tables_dir)
     spec = prepared.spec
     train = with_folds(spark, prepared.unscaled(spark, "train"), spec.target, k, SEED)
-    points, means, stds, _, _ = M.grid_search(train, model_name, spec.features, spec.target, grid,
-                                              "fold", k, SEED)
-    best = M.best_index(means)
-    rows = [(i, _params_text(p), float(m), float(s), 1 + sum(1 for o in means if o > m), i == best)
-            for i, (p, m, s) in enumerate(zip(points, means, stds))]
+    search = M.grid_search(train, model_name, spec.features, spec.target, grid, "fold", k, SEED)
+    means, best = search.means, M.best_index(search.means)
+    rows = [(i, _params_text(p), m, s, 1 + sum(o > m for o in means), i == best)
+            for i, (p, m, s) in enumerate(zip(search.points, means, search.stds))]
     return spark.createDataFrame(rows, "candidate int, params map<string,string>, mean_auc double, "
                                        "std_auc double, rank int, is_best boolean")
 
@@ -390,21 +386,9 @@ def cross_val_score(spark: SparkSession, tables_dir: str, c: float = 0.1, k: int
     ws, prepared = workspace_for(spark, tables_dir)
     spec = prepared.spec
     train = with_folds(spark, prepared.unscaled(spark, "train"), spec.target, k, SEED)
-    _, _, _, cvm, _ = M.grid_search(train, "logistic_regression", spec.features, spec.target,
-                                    {"C": [c]}, "fold", k, SEED, collect_sub_models=True)
-    scored = None
-    for fold in range(k):
-        sub = cvm.subModels[fold][0]
-        part = M.score(sub, train.filter(F.col("fold") == fold),
-                       keep=(F.lit(fold).alias("fold"), F.col(spec.target).alias("true_label")))
-        scored = part if scored is None else scored.unionByName(part)
-    per = E.roc_auc(scored, ("fold",)).select("fold", "auc")
-    if any(r["auc"] is None for r in per.collect()):
-        raise ValueError("a fold has a NaN AUC")
-    from pyspark.sql import Window
-    allw = Window.partitionBy()  # over k rows
-    return per.select("fold", "auc", F.avg("auc").over(allw).alias("mean_auc"),
-                      F.stddev_pop("auc").over(allw).alias("std_auc"))
+    search = M.grid_search(train, "logistic_regression", spec.features, spec.target, {"C": [c]}, "fold", k, SEED)
+    rows = [(fold, auc, search.means[0], search.stds[0]) for fold, auc in enumerate(search.fold_scores[0])]
+    return spark.createDataFrame(rows, "fold int, auc double, mean_auc double, std_auc double")
 
 
 RUN_SCHEMA = T.StructType([

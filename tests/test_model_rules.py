@@ -85,11 +85,11 @@ def test_tree_laws_and_importances(spark, data):
     assert M.feature_importances(again, FEATURES) == M.feature_importances(forest, FEATURES)
 
 
-def _gini_leaves(x, y, depth, least):
+def _gini_leaves(x, y, depth, least, min_split=2):
     """Share of class 1 for each row by a plain Gini tree over all cuts."""
     best = (0.0, None, None)
     gini = lambda part: 2 * part.mean() * (1 - part.mean()) * len(part)
-    for c in range(x.shape[1]) if depth else ():
+    for c in range(x.shape[1]) if depth and len(y) >= min_split else ():
         for cut in np.unique(x[:, c])[:-1]:
             left = x[:, c] <= cut
             if min(left.sum(), (~left).sum()) >= least:
@@ -100,7 +100,7 @@ def _gini_leaves(x, y, depth, least):
     if best[1] is not None:
         left = x[:, best[1]] <= best[2]
         for side in (left, ~left):
-            out[side] = _gini_leaves(x[side], y[side], depth - 1, least)
+            out[side] = _gini_leaves(x[side], y[side], depth - 1, least, min_split)
     return out
 
 
@@ -128,12 +128,61 @@ def test_grid_order_and_dedup():
     assert M.best_index([0.7, 0.8, 0.8]) == 1
 
 
-def test_grid_search_picks_first_best(spark, data):
+def test_grid_search_scores_every_fold(spark, data):
     from loanlens.operators.sampling import stratified_folds
 
     df, _, _ = data
     folded = stratified_folds(df, "y", 3, 42)
-    points, means, stds, _, index = M.grid_search(folded, "logistic_regression", FEATURES, "y",
-                                                  {"C": [0.1, 1.0]}, "fold", 3)
-    assert len(points) == 2 and len(means) == 2 and all(s >= 0 for s in stds)
-    assert all(0.5 < m <= 1.0 for m in means)
+    search = M.grid_search(folded, "logistic_regression", FEATURES, "y", {"C": [0.1, 1.0]}, "fold", 3)
+    assert len(search.points) == 2 and all(len(s) == 3 and min(s) > 0.5 for s in search.fold_scores)
+    assert search.means == pytest.approx([np.mean(s) for s in search.fold_scores])
+    assert search.stds == pytest.approx([np.std(s) for s in search.fold_scores])
+
+
+def test_tree_search_equals_fits_of_every_point(spark, data):
+    """Every point read off the largest tree has the AUC of a tree fitted with its settings."""
+    from loanlens.operators.evaluate import roc_auc
+    from loanlens.operators.sampling import stratified_folds
+
+    folded = stratified_folds(data[0], "y", 2, 42).cache()
+    grid = {"max_depth": [2, 5, None], "min_samples_split": [2, 30], "min_samples_leaf": [1, 4], "class_weight": [None, "balanced"]}
+    search = M.grid_search(folded, "decision_tree", FEATURES, "y", grid, "fold", 2)
+    assert len(search.points) == 24
+    for i in (0, 3, 10, 13, 23):
+        model = M.fit_pipeline(folded.filter("fold <> 0"), "decision_tree", FEATURES, "y", search.points[i])
+        scored = M.score(model, folded.filter("fold = 0"), keep=(F.lit("m").alias("model"), F.col("y").alias("true_label")))
+        assert roc_auc(scored, ("model",)).first()["auc"] == pytest.approx(search.fold_scores[i][0], abs=1e-12)
+
+
+def test_a_forest_search_covers_its_grid(spark, data):
+    from loanlens.operators.sampling import stratified_folds
+
+    grid = {"n_estimators": [1, 5, 20], "max_depth": [1, None], "min_samples_split": [2, 40]}
+    search = M.grid_search(stratified_folds(data[0], "y", 2, 42), "random_forest", FEATURES, "y", grid, "fold", 2)
+    best = M.best_index(search.means)
+    assert len(search.points) == 12 and search.points[best]["n_estimators"] > 1 and search.means[best] > 0.6
+    assert len({tuple(s) for s in search.fold_scores}) > 8
+
+
+def test_nodes_below_the_split_limit_are_leaves(spark):
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 5, size=(200, 2)).astype(float)
+    y = (rng.random(200) < 0.3 + 0.1 * x[:, 0]).astype(int)
+    df = spark.createDataFrame([(i, *map(float, x[i]), int(y[i])) for i in range(200)], "application_id long, f1 double, f2 double, y int")
+    tree = M.fit_pipeline(df, "decision_tree", ["f1", "f2"], "y", {"min_samples_split": 25})
+    got = [r["probability"] for r in M.score(tree, df).orderBy("application_id").collect()]
+    assert got == pytest.approx(_gini_leaves(x, y, 30, 1, min_split=25).tolist())
+
+
+def test_balanced_weights_reach_the_fit(spark, data):
+    """With balanced weights the mean chances over both classes add up to one."""
+    df = data[0].filter("y = 1 or application_id % 3 = 0")
+    model = M.fit_pipeline(df, "logistic_regression", FEATURES, "y", {"C": 1.0, "class_weight": "balanced"})
+    means = M.score(model, df, keep=("y",)).groupBy("y").agg(F.avg("probability").alias("p")).collect()
+    assert sum(r["p"] for r in means) == pytest.approx(1, abs=1e-3)
+
+
+@pytest.mark.parametrize("settings", [{"class_weight": "heavy"}, {"penalty": "l1"}])
+def test_unknown_settings_fail(data, settings):
+    with pytest.raises(ValueError):
+        M.fit_pipeline(data[0], "logistic_regression", FEATURES, "y", settings)
