@@ -197,6 +197,14 @@ def preprocessing(features) -> Pipeline:
     ])
 
 
+def as_given(features) -> Pipeline:
+    """Features that are standardized already, in one vector column; nulls count as 0."""
+    features = list(features)
+    outs = ", ".join(f"coalesce({_q(c)}, 0D) AS {_q(c + SCALED)}" for c in features)
+    return Pipeline(stages=[SQLTransformer(statement=f"SELECT *, {outs} FROM __THIS__"),
+                            VectorAssembler(inputCols=[c + SCALED for c in features], outputCol=FEATURES)])
+
+
 def fit_classifier(vectors: DataFrame, name: str, label: str, settings: dict, seed: int = 42, max_bins: int = MAX_BINS):
     """Fit one classifier on ``features`` and ``label``.  Balanced class weights are
     those of the rows being fitted.
@@ -235,10 +243,10 @@ def training_vectors(prepared: PipelineModel, rows: DataFrame, label: str) -> Da
 
 
 def fit_pipeline(train: DataFrame, name: str, features, label: str, settings=None,
-                 seed: int = 42) -> PipelineModel:
-    """Preprocessing and classifier as one fitted unit."""
+                 seed: int = 42, prepare=preprocessing) -> PipelineModel:
+    """Preprocessing (``prepare`` makes it from the features) and classifier as one fitted unit."""
     settings = complete_settings(name, settings or {})
-    prepared = preprocessing(features).fit(train)
+    prepared = prepare(features).fit(train)
     model = fit_classifier(training_vectors(prepared, train, label), name, label, settings, seed)
     return PipelineModel(stages=[*prepared.stages, model])
 
@@ -289,15 +297,15 @@ def _chances(name: str, model, held_out: DataFrame, points: list[dict]) -> DataF
 
 
 def grid_search(train: DataFrame, name: str, features, label: str, grid=None, fold_col: str = "fold",
-                k: int = 5, seed: int = 42, parallelism: int = 8) -> Search:
+                k: int = 5, seed: int = 42, parallelism: int = 8, prepare=preprocessing) -> Search:
     """AUC of every grid point on every fold in ``fold_col``, preprocessing fitted on the
     other folds.  Fits run side by side.  Raises when a fold has no AUC."""
     spark = train.sparkSession
     points = expand_grid(grid if grid is not None else DEFAULT_GRIDS[name])
     full = [complete_settings(name, p) for p in points]
 
-    def prepare(fold: int):
-        fitted = preprocessing(features).fit(train.filter(F.col(fold_col) != fold))
+    def split(fold: int):
+        fitted = prepare(features).fit(train.filter(F.col(fold_col) != fold))
         return tuple(training_vectors(fitted, train.filter(rows), label) for rows in (F.col(fold_col) != fold, F.col(fold_col) == fold))
 
     def run(job):
@@ -310,7 +318,7 @@ def grid_search(train: DataFrame, name: str, features, label: str, grid=None, fo
         return stage(scored.select(F.lit(fold).alias("fold"), candidate.alias("candidate"), "true_label", "probability"), spark, "fold-scores")
 
     with ThreadPool(parallelism) as pool:
-        folds = pool.map(inheritable_thread_target(spark)(prepare), range(k), chunksize=1)
+        folds = pool.map(inheritable_thread_target(spark)(split), range(k), chunksize=1)
         fits = sorted(_shared_fits(name, points), key=lambda fit: fit[0].get("min_samples_leaf", 1))
         scored = pool.map(inheritable_thread_target(spark)(run), [(f, fit) for fit in fits for f in range(k)], chunksize=1)
     areas = {(r["candidate"], r["fold"]): r["auc"] for r in roc_auc(reduce(DataFrame.unionByName, scored), ("candidate", "fold")).collect()}

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from ..operators import clean as C
 from ..session import scratch_path
-from ..sources.raw import read_table
+from ..sources.raw import read_csv, read_table
+from ..sources.tables import write_table
 from ..spec import ColumnSpec
 from .tables import load_raw, load_spec
 
@@ -111,15 +112,20 @@ def run_cleaning(
     """Clean ``raw`` and write the result to ``output_path`` as Parquet,
     replacing an earlier table there.  Returns the written table and, when
     ``record_steps`` is set, ``(step, rows_before, rows_after)`` per step
-    (one extra aggregate pass over the raw lines)."""
+    (one extra aggregate pass over the raw lines), which it also writes to
+    ``<output_path>_steps``."""
     run = clean_pipeline(raw, spec, persist=True)
-    run.clean.write.mode("overwrite").parquet(output_path)
-    written = read_table(spark, output_path)
-    steps = None
-    if record_steps:
-        run.clean = written
-        steps = step_counts(run)
-    run.release()
+    try:
+        run.clean.write.mode("overwrite").parquet(output_path)
+        written = read_table(spark, output_path)
+        steps = None
+        if record_steps:
+            run.clean = written
+            steps = step_counts(run)
+            losses = spark.createDataFrame(steps, "step string, rows_before bigint, rows_after bigint")
+            write_table(losses, f"{output_path}_steps")
+    finally:
+        run.release()
     return written, steps
 
 
@@ -158,6 +164,21 @@ def read_raw_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_raw(spark, tables_dir, null_tokens=True)
 
 
+def clean_csv(spark: SparkSession, csv_path: str, spec: ColumnSpec, output_path: str) -> DataFrame:
+    """Clean applications that come as a CSV with a header and no key, in any column order.
+
+    One row for each distinct combination of the clean columns; also written to
+    ``output_path`` as CSV with a header, replacing an earlier table there.
+    """
+    raw = read_csv(spark, csv_path, spec.kept_raw).withColumn(ID, F.lit(0))
+    run = clean_pipeline(raw, spec, persist=True)
+    try:
+        write_table(run.clean.drop(ID), output_path, "csv")
+    finally:
+        run.release()
+    return spark.read.schema(run.clean.drop(ID).schema).csv(output_path, header=True)
+
+
 # ------------------------------------------------------------------ SQL statements
 # The cleaning rules restated as one DuckDB statement over ``loan_applications``,
 # used to test the Spark job on the credit column set.

@@ -123,7 +123,7 @@ TRAIN_META_SCHEMA = T.StructType([
 ])
 
 
-def _params_text(p: dict) -> dict:
+def params_text(p: dict) -> dict:
     return {k: ("None" if v is None else str(v)) for k, v in p.items()}
 
 
@@ -149,7 +149,7 @@ def train_model_job(spark: SparkSession, prepared: Prepared, ws: Workspace, mode
     counts = train.agg(F.count(F.lit(1)).alias("n"),
                        F.count_if(F.col(spec.target) == 0).alias("c0"),
                        F.count_if(F.col(spec.target) == 1).alias("c1")).first()
-    row = (model_name, _params_text(search.points[best]), search.means[best], search.stds[best], k,
+    row = (model_name, params_text(search.points[best]), search.means[best], search.stds[best], k,
            counts["n"], len(spec.features), counts["c0"], counts["c1"],
            dt.datetime.now(dt.timezone.utc))
     meta = spark.createDataFrame([row], TRAIN_META_SCHEMA)
@@ -374,7 +374,7 @@ def grid_search(spark: SparkSession, tables_dir: str, model_name: str = "logisti
     train = with_folds(spark, prepared.unscaled(spark, "train"), spec.target, k, SEED)
     search = M.grid_search(train, model_name, spec.features, spec.target, grid, "fold", k, SEED)
     means, best = search.means, M.best_index(search.means)
-    rows = [(i, _params_text(p), m, s, 1 + sum(o > m for o in means), i == best)
+    rows = [(i, params_text(p), m, s, 1 + sum(o > m for o in means), i == best)
             for i, (p, m, s) in enumerate(zip(search.points, means, search.stds))]
     return spark.createDataFrame(rows, "candidate int, params map<string,string>, mean_auc double, "
                                        "std_auc double, rank int, is_best boolean")

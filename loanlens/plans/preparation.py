@@ -11,8 +11,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import strip_unicode
 from ..operators import clean as C
 from ..operators import features as FE
+from ..operators import labels as L
 from ..operators import sampling as S
 from ..session import scratch_path, stage
 from ..sources.raw import null_na_tokens, read_table
@@ -56,9 +58,12 @@ def _scaler_table(spark: SparkSession, s: FE.Standardizer) -> DataFrame:
 def prepare(spark: SparkSession, clean: DataFrame, spec: ColumnSpec, output_path: str,
             test_size: float = TEST_SIZE, seed: int = SEED, k: float = 1.5) -> Prepared:
     """Remove IQR outlier rows, split, fit the scaler on train, write
-    ``scaled``, ``unscaled`` (both partitioned by split) and ``scaler``."""
+    ``scaled``, ``unscaled`` (both partitioned by split), ``scaler`` and
+    ``outliers``, the rows beyond each column's fences."""
     fences = FE.fit_fences(clean, spec.continuous, k=k)
     outliers = clean.agg(*[F.count_if(FE.outside(f)).alias(f.column) for f in fences]).first().asDict()
+    losses = clean.sparkSession.createDataFrame(list(outliers.items()), "column string, rows bigint")
+    write_table(losses, f"{output_path}/outliers")
     kept = FE.remove_outliers_iqr(clean, fences)
     split = S.holdout_split(kept, spec.target, test_size, seed, id_col=ID)
     split = split.select(ID, "split", *spec.features, spec.target)
@@ -121,6 +126,18 @@ def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.balanced_weights(clean, spec.target).select(ID, spec.target, "weight")
 
 
+def encode_labels(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """The raw target's text of every application as a code in sorted order.  The
+    mapping is saved, so that codes can be turned back into labels."""
+    raw_target = load_spec(spark, tables_dir).raw_target
+    label = strip_unicode(raw_target)
+    cells = load_raw(spark, tables_dir).select(ID, F.when(label != "", label).alias("label"))
+    labelled = cells.filter("label is not null").groupBy(ID).agg(F.min("label").alias("label"))
+    output_path = output_path or scratch_path(spark, "label-codes")
+    write_table(L.fit_labels(labelled, "label"), output_path)
+    return L.encode_labels(labelled, "label", read_table(spark, output_path)).select(ID, "label", "code")
+
+
 def dataset_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and order-independent content fingerprint of the cleaned rows."""
     spec = load_spec(spark, tables_dir)

@@ -63,26 +63,41 @@ def null_na_tokens(c: Column | str, tokens=NA_TOKENS) -> Column:
     return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
 
 
+def _failure(exc: AnalysisException, path: str) -> Exception:
+    if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        return FileNotFoundError(f"input not found: {path}")
+    return ValueError(f"cannot read {path}: {exc}")
+
+
+def read_csv(spark: SparkSession, path: str, columns=()) -> DataFrame:
+    """A CSV file, or a folder of files with equal headers, as text columns named by the header.
+
+    Cells keep their padding; quoted ones may hold commas, doubled quotes and line
+    breaks, so a file is read by one task: deliver large tables as many files.  A header
+    without one of ``columns``, or files whose headers differ, raise an error.
+    """
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', nullValue="\u0000", emptyValue="",
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    try:
+        header = reader.csv(path).columns
+    except AnalysisException as exc:
+        raise _failure(exc, path) from exc
+    missing = sorted(set(columns) - set(header))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    return reader.option("enforceSchema", False).schema(schema).csv(path)
+
+
 def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
-    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        return read_csv(spark, path, schema.names).select(*(F.col(f.name).cast(f.dataType) for f in schema))
+    if fmt != "parquet":
+        raise ValueError(f"unknown format {fmt!r}; use 'parquet' or 'csv'")
     try:
-        if fmt == "parquet":
-            return reader.parquet(path)
-        if fmt == "csv":
-            # Keep every cell as written: no null token, no whitespace trimming.
-            return (
-                reader.option("header", True)
-                .option("nullValue", "\u0000")
-                .option("emptyValue", "")
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False)
-                .csv(path)
-            )
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            raise FileNotFoundError(f"input not found: {path}") from exc
-        raise ValueError(f"cannot read {path}: {exc}") from exc
-    raise ValueError(f"unknown format {fmt!r}; use 'parquet' or 'csv'")
+        raise _failure(exc, path) from exc
 
 
 def read_raw_applications(
