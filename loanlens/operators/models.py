@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
-from .colstats import column_stats, value_counts_long
+from .colstats import column_stats
 from .evaluate import roc_auc
 from .sampling import balanced_weights
 from .trees import Cut, cut_scores, with_min_split
@@ -359,17 +359,10 @@ def coefficients(model: PipelineModel, features) -> list[tuple[str, float]]:
 
 def median_table(df: DataFrame, columns) -> DataFrame:
     """One row per column: exact interpolated median of its non-null values
-    (null if none) and its null count, from per-value counts grouped by
-    column (see ``colstats``)."""
-    cols = list(columns)
-    v, n = F.col("v"), F.col("n")
-    per = value_counts_long(df, cols).groupBy(F.col("c").alias("feature")).agg(
-        F.percentile(v, 0.5, n).cast("double").alias("median"),
-        F.sum(F.when(v.isNull(), n)).alias("n_missing"))
-    names = df.sparkSession.range(1).select(
-        F.explode(F.array(*[F.lit(c) for c in cols])).alias("feature"))
-    return names.join(per, "feature", "left").select(
-        "feature", "median", F.coalesce("n_missing", F.lit(0)).alias("n_missing"))
+    (null if none) and its null count."""
+    per, _ = column_stats(df, columns, probs=(0.5,))
+    rows = [(c, s.quantiles[0] if s.quantiles else None, s.nulls) for c, s in per.items()]
+    return df.sparkSession.createDataFrame(rows, "feature string, median double, n_missing bigint")
 
 
 def apply_medians(df: DataFrame, medians: DataFrame) -> DataFrame:

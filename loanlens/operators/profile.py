@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.stats import approx_quantiles, equal_width_bin, pearson
-from .colstats import column_stats
+from .colstats import column_stats, group_stats
 from .reshape import melt, rows_of_structs
 
 
@@ -86,15 +87,16 @@ def histogram(df: DataFrame, columns, bins: int, by: str | None = None) -> DataF
     included, over the group's own [min, max] (widened by 0.5 each way when
     min = max), with the group's interpolated median on every row.
 
-    The range table holds one row per group and column; adaptive execution
-    broadcasts it when its measured size is under the broadcast threshold.
+    ``by`` is a class with few values: the range table, with one row per group
+    and column, is built on the driver.
     """
     ids = (by,) if by else ()
     long = melt(df, columns, ids=ids, name="column", value="x").filter(F.col("x").isNotNull())
     keys = [*ids, "column"]
-    ranges = long.groupBy(*keys).agg(
-        F.min("x").alias("a"), F.max("x").alias("b"), F.percentile("x", 0.5).alias("median")
-    ).select(
+    counts = long.groupBy(*keys, F.col("x").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    rows = [(*group, r["lo"], r["hi"], q[0]) for group, (r, q) in group_stats(counts, keys, (0.5,)).items()]
+    schema = T.StructType([long.schema[k] for k in keys] + [T.StructField(c, T.DoubleType()) for c in ("a", "b", "median")])
+    ranges = df.sparkSession.createDataFrame(rows, schema).select(
         *keys,
         F.when(F.col("a") == F.col("b"), F.col("a") - 0.5).otherwise(F.col("a")).alias("lo0"),
         F.when(F.col("a") == F.col("b"), F.col("b") + 0.5).otherwise(F.col("b")).alias("hi0"),

@@ -60,3 +60,14 @@ def test_median_table_lists_every_column(spark):
     none = {r["feature"]: (r["median"], r["n_missing"])
             for r in median_table(df.filter("false"), ["a", "b"]).collect()}
     assert none == {"a": (None, 0), "b": (None, 0)}
+
+
+def test_close_values_of_any_size_are_told_apart(spark):
+    """Values nearer to each other than a first bucket, and negative, tiny and huge ones."""
+    rng = np.random.default_rng(4)
+    x = np.concatenate([1 + rng.random(3000) * 1e-9, -5 - rng.random(2000) * 1e-13, [0.0, -0.0, 5e-324, -1e308, 1e308], np.full(500, 7.25)])
+    df = spark.createDataFrame([(float(v), float(-v)) for v in rng.permutation(x)], "a double, b double").repartition(5)
+    probs = (0.0, 0.01, 0.3, 0.5, 0.77, 0.95, 1.0)
+    per, _ = column_stats(df, ["a", "b"], probs=probs)
+    for c, sign in (("a", 1), ("b", -1)):
+        assert per[c].quantiles == pytest.approx([np.quantile(sign * x, p) for p in probs], rel=1e-15)
