@@ -2,7 +2,7 @@
 
 The columns are unpivoted to (column, value) pairs and counted by a hash
 aggregate with map-side combine, so repeated values collapse before the
-shuffle.  Quantiles are then selected by counting: values fall into ordered
+shuffle.  Quantiles are selected by counting: values fall into ordered
 buckets of at most ``FINE`` for each power of two, running totals show which
 buckets hold the wanted ranks, and only a bucket with several different values
 is counted again in finer ones.  So no task holds a column's distinct values,
@@ -29,8 +29,8 @@ class ColumnStats:
     mode: float | None  # most frequent value, ties to the smallest
 
 
-def value_counts_long(df: DataFrame, columns, where: Column | None = None) -> DataFrame:
-    """``(c, v, n)``: rows per column and value (null values included).
+def values_long(df: DataFrame, columns, where: Column | None = None) -> DataFrame:
+    """``(c, v, n)``: each row's column names and values (nulls included), ``n`` being 1.
 
     With ``where``, each row where it fails contributes one pair with a null
     column name instead, so one pass also counts the skipped rows.
@@ -41,8 +41,7 @@ def value_counts_long(df: DataFrame, columns, where: Column | None = None) -> Da
         skipped = F.array(F.struct(F.lit(None).cast("string").alias("c"),
                                    F.lit(None).cast("double").alias("v")))
         pairs = F.when(where, pairs).otherwise(skipped)
-    return (df.select(F.explode(pairs).alias("_p")).select("_p.c", "_p.v")
-            .groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")))
+    return df.select(F.explode(pairs).alias("_p")).select("_p.c", "_p.v", F.lit(1).alias("n"))
 
 
 def _bucket(v: Column) -> Column:
@@ -51,29 +50,31 @@ def _bucket(v: Column) -> Column:
     return F.when(v == 0, 0).when(v > 0, size).otherwise(-size)
 
 
-def _count_buckets(counts: DataFrame, keys, bucket: Column, ranks) -> list:
+def _count_buckets(counts: DataFrame, keys, bucket: Column, ranks, mode: bool = False) -> list:
     """One row per group of ``keys``: rows, nulls, smallest and largest value, mode, and
     the buckets that hold one of the ``ranks`` (a function of the number of values)."""
     v, n = F.col("v"), F.col("n")
     per = counts.groupBy(*keys, bucket.alias("b")).agg(
         F.sum(n).alias("rows"), F.sum(F.when(v.isNotNull(), n).otherwise(0)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
-        F.max(F.when(v.isNotNull(), F.struct(n.alias("n"), (-v).alias("v")))).alias("most"))
+        *([F.max(F.when(v.isNotNull(), F.struct(n.alias("n"), (-v).alias("v")))).alias("most")] if mode else []))
     group = Window.partitionBy(*keys)
     before = F.coalesce(F.sum(n).over(group.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = per.withColumns({"before": before, "ranks": ranks(F.sum(n).over(group))})
     hit = F.exists("ranks", lambda r: (r >= F.col("before")) & (r < F.col("before") + n))
     found = F.collect_list(F.when(hit, F.struct("before", "n", "lo", "hi")))
     return placed.groupBy(*keys).agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") - n).alias("nulls"), F.min("lo").alias("lo"),
-                                     F.max("hi").alias("hi"), (-F.max("most")["v"]).alias("mode"), found.alias("found")).collect()
+                                     F.max("hi").alias("hi"), found.alias("found"), *([(-F.max("most")["v"]).alias("mode")] if mode else [])).collect()
 
 
-def group_stats(counts: DataFrame, keys, probs=()) -> dict:
-    """Statistics of value counts (``keys``, ``v``, ``n``): for each group its row of
-    ``_count_buckets`` and its interpolated quantiles, None without values."""
+def group_stats(counts: DataFrame, keys, probs=(), mode: bool = False) -> dict:
+    """Statistics of values ``v`` that occur ``n`` times each: for each group of ``keys``
+    its row of ``_count_buckets`` and its interpolated quantiles, None without values."""
     keys, probs = list(keys), [float(p) for p in probs]
     places = lambda total, p: (F.floor((total - 1) * p), F.ceil((total - 1) * p))
     wanted = lambda total: F.array(*(r for p in probs for r in places(total, p))).cast("array<bigint>")
-    groups = {tuple(r[k] for k in keys): r for r in _count_buckets(counts, keys, _bucket(F.col("v")), wanted)}
+    if mode:  # it needs the count of every single value
+        counts = counts.groupBy(*keys, "v").agg(F.sum("n").alias("n"))
+    groups = {tuple(r[k] for k in keys): r for r in _count_buckets(counts, keys, _bucket(F.col("v")), wanted, mode)}
     values, open_buckets = {}, []  # (group, rank) -> value; buckets that need a closer look
 
     def settle(group, ranks, found, offset=0):
@@ -125,7 +126,7 @@ def column_stats(df: DataFrame, columns, probs=(), mode: bool = False,
     if not columns:
         return {}, df.count()
     stats, skipped = {}, 0
-    for (c,), (r, quantiles) in group_stats(value_counts_long(df, columns, where), ["c"], probs).items():
+    for (c,), (r, quantiles) in group_stats(values_long(df, columns, where), ["c"], probs, mode).items():
         if c is None:
             skipped = r["rows"]
         else:

@@ -157,8 +157,8 @@ MAX_DEPTH = 30  # deepest tree MLlib builds; stands in for unlimited depth
 MAX_BINS = 32  # cut points tried for a feature; more cost time and memory in proportion
 WEIGHT = "class_weight"
 LEAF = "leaf"
-#: Training rows that fill a partition.  Each partition reports on every tree node, so
-#: small training sets are fitted faster in few partitions.
+#: Training rows of trees that fill a partition.  Each partition reports on every node,
+#: so small training sets are fitted faster in few partitions.
 ROWS_PER_PARTITION = 50_000
 
 
@@ -217,7 +217,10 @@ def fit_classifier(vectors: DataFrame, name: str, label: str, settings: dict, se
     weight = "weight" if s[WEIGHT] else None
     if weight:
         vectors = balanced_weights(vectors, label, weight)
-    if name == "logistic_regression":
+    if name != "logistic_regression":
+        # Seeded forests draw rows by place, so rows are placed by content, not by arrival.
+        vectors = vectors.repartition(max(1, vectors.count() // ROWS_PER_PARTITION), "_key").sortWithinPartitions("_key")
+    else:
         return PenalizedLogisticRegression(C=float(s["C"]), featuresCol=FEATURES, labelCol=label, weightCol=weight).fit(vectors)
     shared = {"featuresCol": FEATURES, "labelCol": label, "predictionCol": CHANCE, "leafCol": LEAF,
               "maxDepth": s["max_depth"], "minInstancesPerNode": int(s["min_samples_leaf"]), "maxBins": max_bins,
@@ -232,14 +235,10 @@ def fit_classifier(vectors: DataFrame, name: str, label: str, settings: dict, se
 
 
 def training_vectors(prepared: PipelineModel, rows: DataFrame, label: str) -> DataFrame:
-    """The preprocessed rows as written vectors, in partitions that suit their number.
-
-    Seeded forests draw rows by place, so rows are placed by content, not by arrival."""
+    """The preprocessed rows as written vectors, with a ``_key`` of their content."""
     names = [c for c in prepared.transform(rows.limit(0)).columns if c.endswith(SCALED)]
     keyed = prepared.transform(rows).select(FEATURES, label, F.xxhash64(label, *names).alias("_key"))
-    vectors = stage(keyed, rows.sparkSession, "vectors")
-    placed = vectors.repartition(max(1, vectors.count() // ROWS_PER_PARTITION), "_key")
-    return placed.sortWithinPartitions("_key").select(FEATURES, label)
+    return stage(keyed, rows.sparkSession, "vectors")
 
 
 def fit_pipeline(train: DataFrame, name: str, features, label: str, settings=None,

@@ -93,8 +93,8 @@ def histogram(df: DataFrame, columns, bins: int, by: str | None = None) -> DataF
     ids = (by,) if by else ()
     long = melt(df, columns, ids=ids, name="column", value="x").filter(F.col("x").isNotNull())
     keys = [*ids, "column"]
-    counts = long.groupBy(*keys, F.col("x").alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    rows = [(*group, r["lo"], r["hi"], q[0]) for group, (r, q) in group_stats(counts, keys, (0.5,)).items()]
+    values = long.select(*keys, F.col("x").alias("v"), F.lit(1).alias("n"))
+    rows = [(*group, r["lo"], r["hi"], q[0]) for group, (r, q) in group_stats(values, keys, (0.5,)).items()]
     schema = T.StructType([long.schema[k] for k in keys] + [T.StructField(c, T.DoubleType()) for c in ("a", "b", "median")])
     ranges = df.sparkSession.createDataFrame(rows, schema).select(
         *keys,
