@@ -39,4 +39,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = links.join(chosen.withColumnRenamed("node", side), side).drop(side).withColumnRenamed("next", side)
         links = stage(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                       .filter("a <> b").distinct(), spark, "links")
+    else:
+        raise RuntimeError("the links still connect different nodes after 999 rounds")
     return roots if roots is not None else links.toDF("node", "root")
