@@ -90,6 +90,13 @@ def tuning_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.tuning_gain(predictions(spark, tables_dir, splits=("test",)))
 
 
+def auc_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether one model's test AUC really beats another's, for every two models."""
+    columns = ["score_id", "application_id", "model", "true_label", "probability"]
+    test = load(spark, tables_dir, "scored_applications").filter("split = 'test' and not isnan(probability)")
+    return S.auc_difference(test.filter("probability is not null").select(*columns))
+
+
 def cv_vs_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.cv_vs_test(predictions(spark, tables_dir))
 

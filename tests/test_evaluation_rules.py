@@ -164,3 +164,29 @@ def test_equal_fold_means_share_a_rank(spark):
                                    "run_id long, candidate int, model_name string, auc double")
     got = {r["candidate"]: (r["rank"], r["is_best"]) for r in cv_results(trials).collect()}
     assert got == {0: (1, True), 1: (1, False), 2: (3, False)}
+
+
+def test_auc_difference_equals_plain_placements(spark):
+    import numpy as np
+
+    rng, rows = random.Random(12), []
+    for i in range(120):
+        y = rng.random() < 0.6
+        for m, noise in (("a", 1), ("b", 3), ("c", 2)):
+            if rng.random() < 0.9 and (m != "c" or i < 3):  # made-up scores with many ties
+                rows += [(len(rows), i, m, int(y), 0.0), (len(rows) + 1, i, m, int(y), round(min(1.0, y / 2 + rng.random() * noise / 3), 1))]
+    rows.append((len(rows), 999, "lonely", 1, 0.5))
+    table = spark.createDataFrame(rows + rows[:30], "score_id long, application_id long, model string, true_label int, probability double")
+    found = {(r["model_a"], r["model_b"]): r for r in S.auc_difference(table).collect()}
+    assert len(found) == 6 and found["a", "lonely"]["n_good"] == 0 and found["a", "lonely"]["z"] is None
+
+    last = {(m, i): (y, p) for _, i, m, y, p in rows}
+    common = [i for i in range(120) if ("a", i) in last and ("b", i) in last]
+    good, bad = ([i for i in common if last["a", i][0] == y] for y in (1, 0))
+    right = lambda m, g, b: (np.sign(last[m, g][1] - last[m, b][1]) + 1) / 2
+    wins = {m: np.array([[right(m, g, b) for b in bad] for g in good]) for m in "ab"}
+    d = wins["a"] - wins["b"]
+    error = np.sqrt(d.mean(axis=1).var(ddof=1) / len(good) + d.mean(axis=0).var(ddof=1) / len(bad))
+    r = found["a", "b"]
+    assert (r["n_good"], r["n_bad"]) == (len(good), len(bad))
+    assert (r["auc_a"], r["auc_b"], r["std_error"], r["z"]) == pytest.approx((wins["a"].mean(), wins["b"].mean(), error, d.mean() / error))
