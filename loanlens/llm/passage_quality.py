@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bytes of a passage.
@@ -100,27 +100,27 @@ def fit_attention(bags: list[np.ndarray], labels: np.ndarray, hidden: int = 16,
     return AttentionModel(centre, scale, *p[:4], float(p[4][0]))
 
 
-def train(docs: DataFrame, labels: DataFrame, most_labels: int = 8000, most_passages: int = 64) -> AttentionModel:
-    """Learn from ``labels`` (``doc_id``, ``label`` 0 or 1) and their documents.
+def train(docs: DataFrame, labels: DataFrame, most_labels: int = 8000, most_passages: int = 250_000) -> AttentionModel:
+    """Learn from ``labels`` (``doc_id``, ``label`` 0 or 1) and every passage of their documents.
 
     At most ``most_labels`` documents, those of smallest id hash, half of them of
-    either class if there are enough, are brought to the driver with at most
-    ``most_passages`` evenly spaced passages each.  Without labels of both classes
-    the model scores every document 0.5 or the one class it knows.
+    either class if there are enough, are brought to the driver, fewer if they hold
+    over ``most_passages`` passages together.  Without labels of both classes the
+    model scores every document 0.5 or the one class it knows.
     """
     known = labels.filter("label in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = [known.filter(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels // 2) for c in (0, 1)]
 
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
-        def bag(text: str) -> bytes:
-            rows = encode_passages(text)
-            return rows[np.unique(np.linspace(0, len(rows) - 1, most_passages).astype(int))].tobytes()
-
-        return texts.map(bag)
+        return texts.map(lambda text: encode_passages(text).astype(np.float32).tobytes())
 
     sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    rows = sorted((r["doc_id"], r["label"], bytes(r["bag"])) for r in sample.dropDuplicates(["doc_id"]).select("doc_id", "label", encoded("text").alias("bag")).collect())
+    bags = sample.select("doc_id", "label", encoded("text").alias("bag")).dropDuplicates(["doc_id"])
+    in_order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    sized = bags.withColumn("bytes", F.sum(F.octet_length("bag").cast("long")).over(in_order))
+    whole = sized.filter(F.col("bytes") <= most_passages // 2 * FEATURES * 4)
+    rows = sorted((r["doc_id"], r["label"], bytes(r["bag"])) for r in whole.collect())
     if len({label for _, label, _ in rows}) < 2:
         flat = np.zeros((FEATURES, 1))
         sure = {0: -5.0, 1: 5.0}[rows[0][1]] if rows else 0.0
