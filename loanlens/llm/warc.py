@@ -15,6 +15,7 @@ import html
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from itertools import batched
 from urllib.parse import urljoin
 
@@ -29,14 +30,17 @@ RECORD = pa.schema([*((c, pa.string()) for c in ("warc_type", "record_id", "refe
 #: Responses that are derived at once.
 BLOCK = 256
 
-_DROPPED = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b[^>]*>.*?</\1\s*>|<head\b[^>]*>.*?</head\s*>", re.S | re.I)
+#: Starts of parts without visible text, each with the end that closes it.
+_HIDDEN = re.compile(r"<!--|<(script|style|noscript|template|head)\b[^>]*>", re.I)
+_ENDS = {None: re.compile("-->")} | {k: re.compile(rf"</{k}\s*>", re.I) for k in ("script", "style", "noscript", "template", "head")}
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_ANCHOR = re.compile(r"<a\b[^>]*>", re.I)
+_HREF = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 #: Paths that only need the page's host in front: no dots, queries or empty parts.
 _PLAIN_PATH = re.compile(r"(?:/[\w-]+)+")
 _HOST = re.compile(r"https?://[\w.:-]+(?=/|$)")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title\s*>", re.I)
 
 
 def digest(data: bytes) -> str:
@@ -48,24 +52,56 @@ def record_id(*parts: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, '\x1f'.join(parts))}>"
 
 
+def _replace(tag: re.Pattern, by: str, page: str) -> str:
+    """Replace tags.  None starts after the last ``>``, so the search ends there: it would
+    read the rest of the page again for every tag that isn't closed."""
+    end = page.rfind(">") + 1
+    return tag.sub(by, page[:end]) + page[end:]
+
+
+def _visible(page: str) -> str:
+    """The page without comments, scripts, styles and head.  A part that is never closed
+    stays; its kind isn't looked for again."""
+    kept, at, look, end, unclosed = [], 0, 0, page.rfind(">") + 1, set()
+    while start := _HIDDEN.search(page, look, end):
+        kind = start[1] and start[1].lower()
+        close = None if kind in unclosed else _ENDS[kind].search(page, start.end())
+        if close:
+            kept += [page[at:start.start()], " "]
+            at = look = close.end()
+        else:
+            unclosed.add(kind)
+            look = start.end()
+    return "".join([*kept, page[at:]])
+
+
 def plain_text(page: str) -> str:
     """Visible text, one block a line, with entities resolved."""
-    return _lines(_DROPPED.sub(" ", page))
+    return _lines(_visible(page))
 
 
 def _lines(body: str) -> str:
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", body)))
+    text = html.unescape(_replace(_TAG, "", _replace(_BREAK, "\n", body)))
     return "\n".join([" ".join(words) for words in map(str.split, text.split("\n")) if words])
 
 
+def _title(page: str) -> str:
+    start = _TITLE.search(page, 0, page.rfind(">") + 1)
+    end = start and _TITLE_END.search(page, start.end())
+    return " ".join(html.unescape(page[start.end():end.start()]).split()) if end else ""
+
+
 def links(page: str, base: str) -> list[str]:
     """Distinct link targets in order of appearance, made absolute where they can be."""
-    return _targets(_DROPPED.sub(" ", page), base)
+    return _targets(_visible(page), base)
 
 
 def _targets(body: str, base: str) -> list[str]:
     found, host = {}, _HOST.match(base)
-    for match in _LINK.finditer(body):
+    for anchor in _ANCHOR.finditer(body, 0, body.rfind(">") + 1):
+        match = _HREF.search(anchor[0])
+        if not match:
+            continue
         target = html.unescape(match[match.lastindex]).strip()
         if target.startswith(("http://", "https://")):  # absolute as it stands
             found[target] = None
@@ -88,8 +124,8 @@ def serialize(fields: dict[str, str], block: bytes) -> bytes:
 
 def derive(response_id: str, uri: str, date: str, headers: str, body: str) -> list[dict]:
     """The metadata and the conversion record of one response."""
-    title, visible = _TITLE.search(body), _DROPPED.sub(" ", body)
-    facts = [("title", " ".join(html.unescape(title[1]).split()) if title else ""), *(("outlink", x) for x in _targets(visible, uri))]
+    visible = _visible(body)
+    facts = [("title", _title(body)), *(("outlink", x) for x in _targets(visible, uri))]
     facts += [("source-header", line) for line in headers.splitlines() if line.strip()]
     payload, out = digest(body.encode()), []
     for kind, content_type, content in (
@@ -106,17 +142,20 @@ def derive(response_id: str, uri: str, date: str, headers: str, body: str) -> li
     return out
 
 
-def derive_records(responses: DataFrame) -> DataFrame:
+def derive_records(responses: DataFrame, date: str | None = None) -> DataFrame:
     """Two rows, ``metadata`` and ``conversion``, for every response.
 
     ``responses`` has ``uri`` and ``body``; ``response_id``, ``date`` (ISO 8601) and
-    ``headers`` (lines of the source's HTTP headers) are used where they exist.  A
+    ``headers`` (lines of the source's HTTP headers) are used where they exist.
+    Responses without a date get ``date``, by default the time of this call.  A
     response without an id gets one from its URI and body, so repeated responses
     give repeated records.  Nulls count as empty.  Other columns are passed on, but
     for those that carry the name of a record field.
     """
     given = {c: F.coalesce(F.col(c).cast("string"), F.lit("")) if c in responses.columns else F.lit("")
              for c in ("response_id", "uri", "date", "headers", "body")}
+    made_at = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    given["date"] = F.coalesce(F.nullif(F.trim(given["date"]), F.lit("")), F.lit(made_at))
     passed = responses.select(*(c for c in responses.columns if c.lower() not in {*given, *RECORD.names}))
     names, width = [*passed.columns, *RECORD.names], len(passed.columns)
 

@@ -1,6 +1,10 @@
 """Derived WARC records: linked to their response and readable as a file."""
 
 import gzip
+import re
+import time
+
+import pytest
 
 from loanlens.llm import warc
 
@@ -21,6 +25,7 @@ def test_records_refer_to_their_response(spark):
     for r in (metadata, conversion):
         head, block = gzip.decompress(r["record"]).split(b"\r\n\r\n", 1)
         assert head.startswith(b"WARC/1.1\r\n") and b"WARC-Refers-To: <urn:uuid:1>" in head
+        assert b"WARC-Date: 2024-01-02T03:04:05Z\r\n" in head
         assert block == r["content"].encode() + b"\r\n\r\n"
         assert warc.digest(r["content"].encode()) == r["block_digest"]
     assert len({r["record_id"] for r in made}) == 4
@@ -39,3 +44,28 @@ def test_paths_join_to_their_host():
     assert warc.links(page, "http://a.example:80/p/q") == [
         "http://a.example:80/a/b-c", "http://a.example:80/b", "http://c.example/d", "http://a.example:80/p/e",
         "http://a.example:80/f?g", "http://a.example:80/p/q#h"]
+
+
+def test_every_record_has_all_required_fields(spark):
+    pages = spark.createDataFrame([(PAGE, ""), (None, None), ("x", "2020-01-01T00:00:00Z")], "body string, date string")
+    for date, expected in (("2024-05-06T07:08:09Z", b"2024-05-06T07:08:09Z"), (None, rb"20\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ")):
+        for r in warc.derive_records(pages, date).collect():
+            head = gzip.decompress(r["record"]).split(b"\r\n\r\n", 1)[0] + b"\r\n"
+            for field in (b"WARC-Type: \\w+", b"WARC-Record-ID: <urn:uuid:[0-9a-f-]+>", b"Content-Length: \\d+",
+                          b"WARC-Date: " + (b"2020-01-01T00:00:00Z" if r["content"] == "x" else b"(" + expected + b"|2020-01-01T00:00:00Z)")):
+                assert re.search(b"\r\n" + field + b"\r\n", head), (field, head)
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a href='", "<!-- ", "<script>", "<script ", "<head>", "<title>", "<title ", "<p ", "</", "<a href=x <", "<a><!--"])
+def test_time_is_linear_in_unclosed_tags(piece):
+    page = piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    warc.derive("<urn:uuid:1>", "http://a.example/", "", "", page)
+    warc.derive("<urn:uuid:1>", "http://a.example/", "", "", page + ">")
+    assert time.process_time() - start < 4
+
+
+def test_hidden_parts():
+    assert warc.plain_text("a<!-- b --> c<script>d</script >e<STYLE x>f</style><script>g") == "a c e g"
+    assert warc.plain_text("<!-- a <script>b</script> c") == "<!-- a c"
+    assert warc.plain_text("1 < 2 <b>and</b> 3 <") == "1 < 2 and 3 <"
