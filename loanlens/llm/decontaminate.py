@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from ..session import stage
 from .fm_index import FMIndex
 
 RESULT = pa.schema([("n_words", pa.int64()), ("n_hit", pa.int64()), ("item_ids", pa.list_(pa.string())),
@@ -70,8 +71,9 @@ def _indexed_runs(ids: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarra
     return text, at
 
 
-def search_shard(texts: list[str], phrases: Phrases) -> list[dict]:
-    """One row with the fields of ``RESULT`` for each text of a shard."""
+def search_shard(texts: list[str], phrases: Phrases, earlier: list[dict] | None = None) -> list[dict]:
+    """One row with the fields of ``RESULT`` for each text of a shard, merged with the
+    rows that other test items gave ``earlier``."""
     get, parts = phrases.vocabulary.get, []
     for text in texts:
         words = words_of(text)
@@ -97,6 +99,9 @@ def search_shard(texts: list[str], phrases: Phrases) -> list[dict]:
     out = []
     for i, text in enumerate(texts):
         marks = covered[starts[i]:starts[i] + n_words[i]]
+        if earlier and earlier[i]["spans"]:
+            marks = marks | _words_inside(text, earlier[i]["spans"])
+            found[i].update(earlier[i]["item_ids"])
         items = sorted(found[i])
         out.append({"n_words": int(n_words[i]), "n_hit": int(marks.sum()), "item_ids": items,
                     "items_sha256": hashlib.sha256(",".join(items).encode()).hexdigest(),
@@ -111,8 +116,16 @@ def _spans(text: str, marks: np.ndarray) -> list[dict]:
     return [{"start": words[a][0], "end": words[b - 1][1]} for a, b in zip(edges[::2], edges[1::2])]
 
 
+def _words_inside(text: str, spans: list[dict]) -> np.ndarray:
+    """Which words of the text lie in one of the ordered spans."""
+    words = np.array([m.start() for m in _WORD.finditer(text)])
+    low, high = (np.array([s[side] for s in spans]) for side in ("start", "end"))
+    at = np.searchsorted(low, words, side="right") - 1
+    return (at >= 0) & (words < high[at])
+
+
 def find_test_phrases(docs: DataFrame, items: DataFrame, window: int = 13, words_per_hit: int = 20,
-                      shard_bytes: int = 1 << 24, max_item_chars: int = 1 << 28) -> DataFrame:
+                      shard_bytes: int = 1 << 24, max_item_chars: int = 1 << 23) -> DataFrame:
     """Add to every row of ``docs`` (``text``) what it shares with ``items``
     (``item_id``, ``text``): ``n_words``, ``n_hit`` words inside phrases,
     ``n_items`` and ``item_ids``, their ``items_sha256``, merged ``spans`` to
@@ -120,20 +133,34 @@ def find_test_phrases(docs: DataFrame, items: DataFrame, window: int = 13, words
     words.
 
     Texts without words, documents or items, match nothing; repeated items count
-    once by id, and items without an id are ignored.  Test sets are sent to every
-    worker, so ``max_item_chars`` bounds their total text; a larger one raises
-    ``ValueError`` and is to be searched in parts.
+    once by id, and items without an id are ignored.  Test items are sent to every
+    worker, at most about ``max_item_chars`` of their text at once: larger test sets
+    are searched part by part, and the parts' findings merged.
     """
     items = items.filter("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
-    if (items.agg(F.sum(F.length("text"))).first()[0] or 0) > max_item_chars:
-        raise ValueError("the test items exceed max_item_chars; search them in parts")
+    parts = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // max_item_chars))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    found = docs.drop(*RESULT.names, "n_items", "contaminated")
+    for i in range(parts):
+        found = _search(found, items.filter(part == i), window, shard_bytes)
+        if i + 1 < parts:  # so that no worker holds the items of two parts
+            found = stage(found, docs.sparkSession, "searched")
+    return found.withColumns({"n_items": F.size("item_ids").cast("long"),
+                              "contaminated": (F.col("n_hit") > 0) & (F.col("n_hit") * words_per_hit >= F.col("n_words"))})
+
+
+def _search(docs: DataFrame, items: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """``docs`` with the fields of ``RESULT``, added to those they may already have."""
     shipped = docs.sparkSession.sparkContext.broadcast(Phrases([tuple(r) for r in items.collect()], window))
-    kept = docs.drop(*(c for c in (*RESULT.names, "n_items", "contaminated") if c in docs.columns))
+    kept, again = docs.drop(*RESULT.names), RESULT.names[0] in docs.columns
+    kept_names = kept.columns
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def shard(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
             rows = pa.Table.from_batches(batches)
-            found = pa.Table.from_pylist(search_shard([t or "" for t in rows["text"].to_pylist()], shipped.value), RESULT)
+            earlier = rows.select(["item_ids", "spans"]).to_pylist() if again else None
+            found = pa.Table.from_pylist(search_shard([t or "" for t in rows["text"].to_pylist()], shipped.value, earlier), RESULT)
+            rows = rows.select(kept_names)
             for name in RESULT.names:
                 rows = rows.append_column(name, found[name])
             return rows.combine_chunks().to_batches()
@@ -148,9 +175,7 @@ def find_test_phrases(docs: DataFrame, items: DataFrame, window: int = 13, words
         if waiting:
             yield from shard(waiting)
 
-    found = kept.mapInArrow(search, StructType(kept.schema.fields + from_arrow_schema(RESULT).fields))
-    return found.withColumns({"n_items": F.size("item_ids").cast("long"),
-                              "contaminated": (F.col("n_hit") > 0) & (F.col("n_hit") * words_per_hit >= F.col("n_words"))})
+    return docs.mapInArrow(search, StructType(kept.schema.fields + from_arrow_schema(RESULT).fields))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from loanlens.llm.decontaminate import drop_contaminated, find_test_phrases
 
 
@@ -40,6 +42,16 @@ def test_hits_equal_a_plain_search(spark, docs):
         assert sum(len(words_of(r["text"][s["start"]:s["end"]])) for s in r["spans"]) == n_hit
 
 
+def test_items_searched_in_parts_give_the_same(spark, docs):
+    rng = random.Random(8)
+    items = [(f"q{i % 25}", " ".join(rng.choice("abc") for _ in range(rng.choice((2, 4, 9))))) for i in range(30)]
+    texts = [" ".join(rng.choice("abcdé") for _ in range(rng.choice((0, 3, 60)))) for _ in range(40)] + [None, ""]
+    table = spark.createDataFrame(items, "item_id string, text string")
+    given = docs(texts).withColumn("N_Hit", F.lit("own"))  # replaced by the result's column
+    whole, parts = (sorted(map(tuple, find_test_phrases(given, table, window=4, max_item_chars=n).collect()), key=str) for n in (10000, 60))
+    assert whole == parts and sum(r[-1] for r in whole) > 10
+
+
 def test_clean_documents_stay(spark, docs):
     item = "the quick brown fox jumps over the lazy dog and runs far away home"
     table = spark.createDataFrame([("q", item)], "item_id string, text string")
