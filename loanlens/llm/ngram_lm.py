@@ -68,17 +68,17 @@ def by_range(keys: np.ndarray, values: np.ndarray, cuts: np.ndarray) -> pa.Recor
     edges = np.concatenate((at, [len(keys)]))
     full = np.flatnonzero(np.diff(edges))
     return pa.record_batch([pa.array(full, pa.int32()), [keys[edges[i]:edges[i + 1]].tobytes() for i in full],
-                            [values[edges[i]:edges[i + 1]].astype(np.uint32).tobytes() for i in full]], schema=COUNTS)
+                            [values[edges[i]:edges[i + 1]].astype(np.int64).tobytes() for i in full]], schema=COUNTS)
 
 
 def merge(table: pa.Table, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order with their summed values, ``width`` of them each."""
     keys = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["keys"]])
-    values = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["values"]]).reshape(-1, width)
+    values = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["values"]]).reshape(-1, width)
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(values[order].astype(np.int64), first)
+    return keys[first], np.add.reduceat(values[order], first)
 
 
 class Shelf:
@@ -244,7 +244,7 @@ def train(docs: DataFrame, folder: str, ranges: int | None = None) -> PairModel:
         part = table["range"][0].as_py()
         keys, counts = merge(table)
         counts = counts[:, 0]
-        pairs.write(part, keys=keys, counts=counts.astype(np.uint32),
+        pairs.write(part, keys=keys, counts=counts,
                     classes=np.array([np.sum(counts == k) for k in (1, 2, 3, 4)] + [len(keys)]))
         before, second = np.divmod(keys, n_words + 1)
         start = np.flatnonzero(np.concatenate(([True], before[1:] != before[:-1])))
@@ -262,9 +262,9 @@ def train(docs: DataFrame, folder: str, ranges: int | None = None) -> PairModel:
         all_values = np.zeros((size, 5), np.int64)
         all_values[keys - first[part]] = values
         kinds = all_values[:, 4][: int(sizes[part + 1])]
-        words.write(part, kinds=kinds.astype(np.uint32))
+        words.write(part, kinds=kinds)
         history = Shelf(folder, "history", words.cuts)
-        history.write(part, **{c: all_values[:, i].astype(np.uint32) for i, c in enumerate(("total", "once", "twice", "more"))})
+        history.write(part, **{c: all_values[:, i].copy() for i, c in enumerate(("total", "once", "twice", "more"))})
         return _written(part, kinds, np.zeros(0, np.int64), np.zeros(0, np.int64))
 
     counted = texts.mapInArrow(count_pairs, from_arrow_schema(COUNTS))

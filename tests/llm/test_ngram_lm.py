@@ -5,6 +5,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loanlens.llm import ngram_lm
@@ -46,3 +47,11 @@ def test_scores_of_texts(spark, docs, corpus):
 def test_no_training_text(spark, docs):
     model = ngram_lm.train(docs([]), scratch_path(spark, "lm"))
     assert np.isfinite(ngram_lm.with_scores(docs(["a b"]), model).first()["score"])
+
+
+def test_counts_above_32_bits_stay_whole():
+    cuts = np.array([-(1 << 63), 5], np.int64)
+    parts = [ngram_lm.by_range(np.array([1, 7]), np.array([3_000_000_000, 5_000_000_000]), cuts) for _ in range(3)]
+    rows = pa.Table.from_batches(parts)
+    keys, counts = ngram_lm.merge(rows)
+    assert (keys.tolist(), counts[:, 0].tolist()) == ([1, 7], [9_000_000_000, 15_000_000_000])
