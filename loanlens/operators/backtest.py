@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from ..session import stage
 from .evaluate import roc_auc
-from .models import FEATURES, ROWS_PER_PARTITION, SCALED, PenalizedLogisticRegression, PopulationScaler, score
+from .models import FEATURES, SCALED, PenalizedLogisticRegression, PopulationScaler, score
 
 
-def monthly_backtest(rows: DataFrame, features, label: str, c: float = 0.1, parallelism: int = 8) -> DataFrame:
+def monthly_backtest(rows: DataFrame, features, label: str, c: float = 0.1, parallelism: int = 4) -> DataFrame:
     """For every ``month`` of ``rows`` but the first: how a logistic regression fitted on
     all earlier months scores it.
 
@@ -32,19 +32,17 @@ def monthly_backtest(rows: DataFrame, features, label: str, c: float = 0.1, para
         history.append((month, n, size, goods / size, 0 < good < n))  # calendar months, so few
         n, good = n + size, good + goods
 
-    def judge(month, n_train: int) -> DataFrame:
-        # Each step of a fit is a job, so small histories are read by few tasks.
-        earlier = rows.filter(F.col("month") < month).coalesce(max(1, n_train // ROWS_PER_PARTITION))
+    def judge(month) -> DataFrame:
         model = Pipeline(stages=[
             PopulationScaler(inputCols=features),
             VectorAssembler(inputCols=[f + SCALED for f in features], outputCol=FEATURES),
             PenalizedLogisticRegression(C=c, featuresCol=FEATURES, labelCol=label),
-        ]).fit(earlier)
+        ]).fit(rows.filter(F.col("month") < month))
         return score(model, rows.filter(F.col("month") == month), ("month", F.col(label).alias("true_label")))
 
     board = spark.createDataFrame([h[:4] for h in history[1:]], "month date, n_train bigint, n_test bigint, good_rate double")
     with ThreadPool(parallelism) as pool:
-        scored = pool.starmap(inheritable_thread_target(spark)(judge), [h[:2] for h in history[1:] if h[4]], chunksize=1)
+        scored = pool.map(inheritable_thread_target(spark)(judge), [h[0] for h in history[1:] if h[4]], chunksize=1)
     if not scored:
         return board.select("*", *(F.lit(None).cast("double").alias(m) for m in ("mean_probability", "auc")))
     scored = stage(reduce(DataFrame.unionByName, scored), spark, "backtest-scores")
