@@ -139,6 +139,24 @@ def test_grid_search_scores_every_fold(spark, data):
     assert search.stds == pytest.approx([np.std(s) for s in search.fold_scores])
 
 
+def test_linear_search_equals_fits_of_every_point(spark, data):
+    """Fits made together give the AUC of a single fit, without a job for each."""
+    from loanlens.operators.evaluate import roc_auc
+    from loanlens.operators.sampling import stratified_folds
+
+    folded = stratified_folds(data[0], "y", 4, 42).cache()
+    group = "linear-search"
+    spark.sparkContext.setJobGroup(group, group)
+    search = M.grid_search(folded, "logistic_regression", FEATURES, "y", {"C": [0.01, 0.1, 1, 10, 100], "class_weight": [None, "balanced"]}, "fold", 4)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    spark.sparkContext.setJobGroup("tests", "tests")
+    assert len(search.points) == 10 and jobs < 80  # 40 fits
+    for i, fold in ((0, 0), (3, 2), (9, 3)):
+        model = M.fit_pipeline(folded.filter(F.col("fold") != fold), "logistic_regression", FEATURES, "y", search.points[i])
+        scored = M.score(model, folded.filter(F.col("fold") == fold), keep=(F.lit("m").alias("model"), F.col("y").alias("true_label")))
+        assert roc_auc(scored, ("model",)).first()["auc"] == pytest.approx(search.fold_scores[i][fold], abs=1e-3)
+
+
 def test_tree_search_equals_fits_of_every_point(spark, data):
     """Every point read off the largest tree has the AUC of a tree fitted with its settings."""
     from loanlens.operators.evaluate import roc_auc
