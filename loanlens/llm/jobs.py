@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import tables
-from ..session import scratch_path
+from ..session import scratch_path, stage
 from . import (
     decontaminate,
     mixing,
@@ -86,12 +86,10 @@ def balanced_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = 100_000) -> DataFrame:
-    """Mark as ``trusted`` the documents labelled good and not toxic, at most ``most`` of
-    them and chosen by hash, so that their ids can be sent to every executor."""
-    good = labels.filter("quality = 1 and toxic = 0 and doc_id is not null").select(F.col("doc_id").alias("_good")).distinct()
-    chosen = F.broadcast(good.orderBy(F.xxhash64("_good"), "_good").limit(most))
-    return docs.join(chosen, F.col("doc_id") == F.col("_good"), "left").withColumn("trusted", F.col("_good").isNotNull()).drop("_good")
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents labelled good and not toxic."""
+    good = labels.filter("quality = 1 and toxic = 0").select("doc_id").distinct()
+    return docs.join(good, "doc_id", "left_semi")
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str, lost: float = 0.005) -> DataFrame:
@@ -101,9 +99,9 @@ def rule_verdicts(spark: SparkSession, tables_dir: str, lost: float = 0.005) ->
     score's threshold is the one that costs the remaining fifth the share ``lost``.
     """
     docs = load(spark, tables_dir, "documents")
-    marked = trusted_documents(docs.select("doc_id", "text"), load(spark, tables_dir, "labels"))
-    ratios = rules.fit_log_ratios(marked, F.col("trusted") & ~held_out("doc_id", 5, 0), buckets=1 << 14)
-    threshold = rules.threshold_for(marked.filter(F.col("trusted") & held_out("doc_id", 5, 0)), ratios, lost)
+    trusted = stage(trusted_documents(docs.select("doc_id", "text"), load(spark, tables_dir, "labels")), spark, "trusted")
+    ratios = rules.fit_log_ratios(docs, trusted.filter(~held_out("doc_id", 5, 0)), buckets=1 << 14)
+    threshold = rules.threshold_for(trusted.filter(held_out("doc_id", 5, 0)), ratios, lost)
     judged = rules.apply_rules(docs, ratios, threshold)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 

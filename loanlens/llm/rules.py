@@ -15,6 +15,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.colstats import column_stats
+from ..session import stage
+
 SPACE = r"[ \t-\r]+"
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -74,15 +77,21 @@ def features(hashes: Column, buckets: int) -> Column:
     return F.transform(F.concat(hashes, windows(hashes, 2)), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
 
 
-def fit_log_ratios(docs: DataFrame, trusted: Column, buckets: int) -> list[float]:
-    """Log ratio of each bucket's share in the rows where ``trusted`` holds to its
-    share in all rows, with one added to each count."""
-    rows = docs.select(F.coalesce(trusted, F.lit(False)).cast("long").alias("t"), word_hashes(words_of(F.col("text"))).alias("hashes"))
-    rows = rows.select("t", F.explode(features(F.col("hashes"), buckets)).alias("b"))
-    counts = {r["b"]: (r["t"], r["n"]) for r in rows.groupBy("b").agg(F.sum("t").alias("t"), F.count("t").alias("n")).collect()}
-    trusted_total, total = (sum(c[i] for c in counts.values()) + buckets for i in (0, 1))
-    both = (counts.get(b, (0, 0)) for b in range(buckets))
-    return [log((t + 1) / trusted_total) - log((n + 1) / total) for t, n in both]
+def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
+    """Words and pairs of all these documents in each bucket."""
+    hashes = docs.select(word_hashes(words_of(F.col("text"))).alias("hashes"))
+    counts = np.zeros(buckets)
+    for b, n in hashes.select(F.explode(features(F.col("hashes"), buckets)).alias("b")).groupBy("b").count().collect():
+        counts[b] = n
+    return counts
+
+
+def fit_log_ratios(docs: DataFrame, trusted: Column | DataFrame, buckets: int) -> list[float]:
+    """Log ratio of each bucket's share in the trusted documents, a table of their own or
+    the rows where a condition holds, to its share in all, with one added to each count."""
+    trusted = docs.filter(trusted) if isinstance(trusted, Column) else trusted
+    shares = [np.log(counts + 1) - log(counts.sum() + buckets) for counts in (_bucket_counts(trusted, buckets), _bucket_counts(docs, buckets))]
+    return (shares[0] - shares[1]).tolist()
 
 
 def likelihood_ratio(hashes: Column, log_ratios: list[float]) -> Column:
@@ -95,11 +104,14 @@ def likelihood_ratio(hashes: Column, log_ratios: list[float]) -> Column:
 
 def threshold_for(trusted: DataFrame, log_ratios: list[float], lost: float) -> float:
     """The highest threshold below which at most the share ``lost`` of these documents
-    score; without documents, one that keeps everything."""
+    score, by their exact order; without documents, one that keeps everything."""
     hashed = trusted.select(word_hashes(words_of(F.col("text"))).alias("hashes"))
-    scored = hashed.select(likelihood_ratio(F.col("hashes"), log_ratios).alias("score"))
-    found = scored.agg(F.percentile_approx("score", lost, 10_000)).first()[0]
-    return float("-inf") if found is None else found
+    scored = stage(hashed.select(likelihood_ratio(F.col("hashes"), log_ratios).alias("score")), trusted.sparkSession, "trusted-scores")
+    n = scored.count()
+    if not n:
+        return float("-inf")
+    place = min(int(lost * n), n - 1)
+    return column_stats(scored, ["score"], probs=(place / max(n - 1, 1),))[0]["score"].quantiles[0]
 
 
 def apply_rules(docs: DataFrame, log_ratios: list[float], threshold: float) -> DataFrame:

@@ -69,3 +69,21 @@ def test_the_threshold_costs_the_stated_share(docs):
     ratios = rules.fit_log_ratios(table, F.col("text") == "b", buckets=1 << 12)
     low, high = (rules.threshold_for(table, ratios, lost) for lost in (0.04, 0.06))
     assert low < high and rules.threshold_for(docs([]), ratios, 0.1) == float("-inf")
+
+
+def test_every_good_label_is_trusted(spark, docs):
+    from loanlens.llm import jobs
+
+    # More labels than could once be used.  Label rows may repeat.
+    labels = spark.range(150_000).selectExpr("id % 120000 as doc_id", "1 as quality", "if(id % 120000 = 7, 1, 0) as toxic")
+    table = spark.range(130_000).selectExpr("id as doc_id", "'a' as text")
+    assert jobs.trusted_documents(table, labels).count() == 119_999
+
+
+def test_the_threshold_is_an_exact_rank(spark):
+    # Each made-up text has its own share of "b", so all scores differ.
+    table = spark.range(400).selectExpr("id as doc_id", "concat(repeat('a ', int(id) + 1), repeat('b ', 400 - int(id))) as text")
+    ratios = rules.fit_log_ratios(table, table.filter("doc_id > 300"), buckets=1 << 12)
+    for lost in (0.005, 0.1):
+        limit = rules.threshold_for(table, ratios, lost)
+        assert rules.apply_rules(table, ratios, limit).filter(f"score < {limit!r}D").count() == int(400 * lost)
