@@ -178,44 +178,41 @@ def _node(node) -> tuple | float:
     return split.featureIndex(), float(split.threshold()), _node(node.leftChild()), _node(node.rightChild())
 
 
-def train(docs: DataFrame, precision: float = 0.99, most_candidates: int = 20_000, trees: int = 10) -> CandidateModel:
-    """Learn strict matches from clear non-matches, on at most ``most_candidates``.
+def train(docs: DataFrame, precision: float = 0.99, trees: int = 10) -> CandidateModel:
+    """Learn strict matches from clear non-matches, on all candidates of all documents.
 
-    Each kind's matches and non-matches get equal room in the sample, so rare ones
-    are all in it.  Three quarters fit the trees; the rest set each kind's threshold.
+    Candidates that look the same are one weighted row, so the trees read a small table.
+    Each kind's matches and non-matches weigh the same in all, so rare ones count too.
+    Three quarters fit the trees; the rest set each kind's threshold.
     """
     rows = with_candidates(with_strict_spans(docs), unmarked=True).select("doc_id", F.explode("candidates").alias("c"))
-    rows = rows.filter("c.strict or c.refuted").select(F.xxhash64("doc_id", "c.start", "c.end", "c.kind").alias("hash"), "c.*")
+    held = F.pmod(F.xxhash64("doc_id", "c.start", "c.end", "c.kind"), F.lit(4)) == 0
+    rows = rows.filter("c.strict or c.refuted").groupBy(held.alias("held"), "c.kind", "c.strict", *(f"c.{f}" for f in FEATURES)).count()
     rows = stage(rows, docs.sparkSession, "candidates")
-    sizes = {(r["kind"], r["strict"]): r["count"] for r in rows.groupBy("kind", "strict").count().collect()}
-    if len({strict for _, strict in sizes}) < 2:
+    sizes = {(r["kind"], r["strict"]): r["n"] for r in rows.groupBy("kind", "strict").agg(F.sum("count").alias("n")).collect()}
+    if rows.filter("not held").select("strict").distinct().count() < 2:
         return CandidateModel()
     size = F.coalesce(*(F.when((F.col("kind") == k) & (F.col("strict") == s), float(n)) for (k, s), n in sizes.items()))
-    order = F.shiftrightunsigned("hash", 11) * size
-    rows = rows.orderBy(order, "hash").limit(most_candidates).withColumn("label", F.col("strict").cast("double")).cache()
-    try:
-        fit, held = rows.filter("pmod(hash, 4) > 0"), rows.filter("pmod(hash, 4) = 0")
-        if fit.select("label").distinct().count() < 2:
-            return CandidateModel()
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        model = GBTClassifier(maxIter=trees, maxDepth=3, seed=7).fit(assembler.transform(fit))
-        judged = model.transform(assembler.transform(held)).select("kind", "label", vector_to_array("probability")[1].alias("p")).collect()
-        found = [(float(w), _node(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees)]
-    finally:
-        rows.unpersist()
-    return CandidateModel(found, tuple(_threshold([(r["p"], r["label"]) for r in judged if r["kind"] == k], precision) for k in range(len(KINDS))))
-
-
-def _threshold(judged: list[tuple[float, float]], precision: float) -> float:
-    """The smallest probability from one half on above which at least ``precision``
-    of the candidates are matches; above 1 if there is none."""
+    mean = sum(sizes.values()) / len(sizes)
+    rows = rows.withColumns({"label": F.col("strict").cast("double"), "weight": F.col("count") * mean / size})
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=7, weightCol="weight").fit(rows.filter("not held"))
+    judged = model.transform(rows.filter("held")).groupBy("kind", "label", vector_to_array("probability")[1].alias("p"))
+    judged = judged.agg(F.sum("weight").alias("weight")).collect()
+    found = [(float(w), _node(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees)]
+    return CandidateModel(found, tuple(_threshold([(r["p"], r["label"], r["weight"]) for r in judged if r["kind"] == k], precision) for k in range(len(KINDS))))
+
+
+def _threshold(judged: list[tuple[float, float, float]], precision: float) -> float:
+    """The smallest probability from one half on above which at least ``precision`` of
+    the candidates, given as (probability, label, weight), are matches; above 1 if there
+    is none, and one half without candidates."""
     ordered = sorted((j for j in judged if j[0] >= 0.5), reverse=True)
-    best, right = 0.5 if sum(label for _, label in ordered) >= precision * len(ordered) else 2.0, 0.0
-    if best > 1:
-        for i, (p, label) in enumerate(ordered, 1):
-            right += label
-            if right >= precision * i and (i == len(ordered) or ordered[i][0] < p):
-                best = p
+    best, right, total = 2.0 if ordered else 0.5, 0.0, 0.0
+    for i, (p, label, weight) in enumerate(ordered, 1):
+        right, total = right + label * weight, total + weight
+        if right >= precision * total and (i == len(ordered) or ordered[i][0] < p):
+            best = 0.5 if i == len(ordered) else p
     return best
 
 

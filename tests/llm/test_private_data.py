@@ -63,3 +63,18 @@ def test_items_without_their_marks_are_found(docs):
     model = P.train(docs(texts))
     for r in P.find_private_data(docs(texts), model).withColumn("clean", P.redact("text", "private")).collect():
         assert r["clean"].replace("+", "").startswith("ask [phone] or [email]") and r["clean"].endswith(texts[r["doc_id"]][-10:])
+
+
+def test_all_candidates_are_learnt_from(docs, monkeypatch):
+    # Invented numbers and codes, 24,000 of each.
+    texts = [" ".join(f"+1 555 {i % 1000:03d} {j:04d} x{i * 100 + j:08d}y" for j in range(10)) for i in range(2400)]
+    learnt, fit = [], P.GBTClassifier.fit
+
+    def watched(self, rows):
+        learnt.append(rows.agg(F.sum("count")).first()[0])
+        return fit(self, rows)
+
+    monkeypatch.setattr(P.GBTClassifier, "fit", watched)
+    model = P.train(docs(texts), trees=1)
+    assert 35_000 < learnt[0] < 37_000  # three quarters of 48,000
+    assert model.thresholds[P.KINDS.index("phone")] <= 1
