@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import clean as C
 from ..operators import quality as Q
 from ..operators.calibration import utc_day
+from ..session import stage
 from ..sources.raw import RAW_DATA_COLUMNS
 from .cleaning import CLEAN_CTES, CREDIT_COLUMNS, clean_pipeline, cleaned_table
 from .tables import load_as, load_raw, load_spec
@@ -67,7 +68,7 @@ def branch_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     spec = load_spec(spark, tables_dir)
     raw = load_raw(spark, tables_dir, null_tokens=False)
-    run = clean_pipeline(raw, spec, keep=("branch_id",))
+    run = clean_pipeline(raw, spec, keep=("branch_id",), persist=True)
     p = run.parsed
     incomplete = F.lit(False)
     for c in spec.features:
@@ -82,9 +83,13 @@ def branch_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(illegal).alias("illegal_code"),
     )
     kept = run.clean.groupBy("branch_id").agg(F.count(F.lit(1)).alias("clean_rows"))
-    return lines.join(kept, "branch_id", "left").select(
+    summary = lines.join(kept, "branch_id", "left").select(
         "branch_id", "lines", "valid_target", "incomplete", "illegal_code",
         F.coalesce(F.col("clean_rows"), F.lit(0)).cast("long").alias("clean_rows"))
+    try:
+        return stage(summary, spark, "branch-quality")  # a row for each branch
+    finally:
+        run.release()
 
 
 def intake_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

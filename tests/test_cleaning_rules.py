@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.text import parse_cell, strip_unicode
 from loanlens.operators import clean as C
 from loanlens.sources.raw import NA_TOKENS, RAW_SCHEMA, read_raw_applications
+from loanlens.spec import ColumnSpec
 
 
 def _parse(spark, values):
@@ -92,3 +93,19 @@ def test_clean_job_counts_each_step(spark, small_dir):
     assert steps[-1][2] == out.count()
     assert all(b >= a for _, b, a in steps)
     assert os.path.basename(small_dir) == "sf0.001"
+
+
+def test_applications_parse_like_single_cells(spark):
+    # Made-up cells: numbers, near-numbers, every kind of white space and bytes that are no text.
+    cells = [" 1.0 ", "1e3", "+2", ".5", "5.", "04", "-0", "　 7.5e-1\u0085", "1\n", "4.9e-324", "1" * 40, "١", "", "?", "nan", "inf",
+             "1d", "0x1p3", "1,000", "1 2", "1\n2", None, "1e999", ".", "0.1", " 0.1", "1.0"]
+    spec = ColumnSpec(("a", "y"), {"a": "amount", "y": "good"}, {"a": "continuous", "y": "target"}, {"good": (0.0, 1.0)})
+    raw = spark.createDataFrame([(i, v) for i, v in enumerate(cells)], "application_id long, a string")
+    raw = raw.unionByName(spark.range(1).selectExpr("99L AS application_id", "CAST(X'31FF' AS STRING) AS a")).withColumn("y", F.col("a"))
+    parsed = C.parse_applications(raw, spec, keep=("application_id", "a"))
+    got = parsed.select("amount", "good", parse_cell("a").alias("want")).collect()
+    assert len(got) == len(cells) + 1
+    assert [(repr(r[0]), repr(r[1])) for r in got] == [(repr(r["want"]),) * 2 for r in got]
+    # One parser call for each cell, also below a filter on the parsed value.
+    plan = C.filter_binary_target(parsed, "good")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
