@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from multiprocessing.pool import ThreadPool
-
-from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
+from . import linear
 from .evaluate import roc_auc
-from .models import FEATURES, SCALED, PenalizedLogisticRegression, PopulationScaler, score
 
 
-def monthly_backtest(rows: DataFrame, features, label: str, c: float = 0.1, parallelism: int = 4) -> DataFrame:
+def monthly_backtest(rows: DataFrame, features, label: str, c: float = 0.1) -> DataFrame:
     """For every ``month`` of ``rows`` but the first: how a logistic regression fitted on
     all earlier months scores it.
 
-    Means, deviations and coefficients come from the fitted rows only.  ``rows`` is best
-    partitioned by ``month``, so that each fit reads just its months.  Probability and AUC
+    Means, deviations and coefficients come from the fitted rows only.  The models of all
+    months are fitted together, in a few passes over ``rows``.  Probability and AUC
     are null where the fitted rows lack a class, the AUC also where the month does.
     """
     spark, features = rows.sparkSession, list(features)
@@ -32,20 +27,17 @@ def monthly_backtest(rows: DataFrame, features, label: str, c: float = 0.1, para
         history.append((month, n, size, goods / size, 0 < good < n))  # calendar months, so few
         n, good = n + size, good + goods
 
-    def judge(month) -> DataFrame:
-        model = Pipeline(stages=[
-            PopulationScaler(inputCols=features),
-            VectorAssembler(inputCols=[f + SCALED for f in features], outputCol=FEATURES),
-            PenalizedLogisticRegression(C=c, featuresCol=FEATURES, labelCol=label),
-        ]).fit(rows.filter(F.col("month") < month))
-        return score(model, rows.filter(F.col("month") == month), ("month", F.col(label).alias("true_label")))
-
     board = spark.createDataFrame([h[:4] for h in history[1:]], "month date, n_train bigint, n_test bigint, good_rate double")
-    with ThreadPool(parallelism) as pool:
-        scored = pool.map(inheritable_thread_target(spark)(judge), [h[0] for h in history[1:] if h[4]], chunksize=1)
-    if not scored:
+    judged = [i for i, h in enumerate(history) if h[4]]
+    if not judged:
         return board.select("*", *(F.lit(None).cast("double").alias(m) for m in ("mean_probability", "auc")))
-    scored = stage(reduce(DataFrame.unionByName, scored), spark, "backtest-scores")
+    calendar = F.array(*(F.lit(h[0]) for h in history))
+    placed = rows.withColumn("_part", (F.array_position(calendar, F.col("month")) - 1).cast("int"))
+    earlier = np.tri(len(history), k=-1, dtype=bool)
+    scalings = linear.fit_scalings(placed, features, "_part", earlier)
+    fitted = linear.fit_groups(placed, features, label, "_part", earlier, scalings, [(c, False)])
+    scored = linear.judged(placed.filter(F.col("_part").isin(judged)), features, label, "_part", scalings, fitted)
+    scored = stage(scored.select(F.get(calendar, F.col("part")).alias("month"), "true_label", "probability"), spark, "backtest-scores")
     means = scored.groupBy("month").agg(F.avg("probability").alias("mean_probability"))
     areas = roc_auc(scored, ("month",)).select("month", "auc")
     return board.join(means, "month", "left").join(areas, "month", "left")

@@ -55,3 +55,14 @@ def test_months_without_both_classes(spark):
     assert found[MONTHS[2]][:3] == (2, 2, 1.0) and found[MONTHS[2]][3] is not None and found[MONTHS[2]][4] is None
     assert monthly_backtest(table.limit(1), ["a"], "credit_risk").count() == 0
     assert monthly_backtest(table.limit(0), ["a"], "credit_risk").count() == 0
+
+
+def test_more_months_need_no_more_passes(spark):
+    def jobs(months):
+        group = f"backtest of {months}"
+        spark.sparkContext.setJobGroup(group, group)
+        rows = history(spark).withColumn("month", F.expr(f"add_months(DATE'2024-01-01', CAST(floor(abs(a) * 1000) % {months} AS INT))"))
+        assert monthly_backtest(rows, ["a", "b"], "credit_risk").count() == months - 1
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(12) < 1.5 * jobs(4)
