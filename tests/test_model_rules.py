@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from loanlens.operators import models as M
@@ -50,6 +51,13 @@ def test_logistic_matches_newton_solve(spark, data):
     assert np.allclose(got, want, atol=1e-4)
 
 
+def test_a_linear_model_has_the_given_coefficients(spark, tmp_path):
+    given = np.array([0.3, -1.7, 1e-3, 25.0, 0.0])
+    M.linear_model(given, "y", spark).save(str(tmp_path / "m"))
+    model = LogisticRegressionModel.load(str(tmp_path / "m"))
+    assert [model.intercept, *model.coefficients] == list(given)
+
+
 def test_reloaded_pipeline_scores_the_same(spark, data, tmp_path):
     df, _, _ = data
     model = M.fit_pipeline(df, "decision_tree", FEATURES, "y", {"max_depth": 3})
