@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
+from loanlens.operators import forests
 from loanlens.operators import models as M
 
 FEATURES = ["f1", "f2", "f3"]
@@ -190,6 +191,40 @@ def test_a_forest_search_covers_its_grid(spark, data):
     assert len({tuple(s) for s in search.fold_scores}) > 8
 
 
+def test_a_forest_search_needs_few_jobs(spark, data):
+    """Forests of all folds and leaf sizes grow side by side, not level by level."""
+    from loanlens.operators.sampling import stratified_folds
+
+    folded = stratified_folds(data[0], "y", 4, 42).cache()
+    spark.sparkContext.setJobGroup("forest-search", "forest-search")
+    search = M.grid_search(folded, "random_forest", FEATURES, "y", {"n_estimators": [20], "min_samples_leaf": [1, 2, 4], "class_weight": [None, "balanced"]}, "fold", 4)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("forest-search"))
+    spark.sparkContext.setJobGroup("tests", "tests")
+    assert len(search.points) == 6 and jobs < 60  # 24 forests of about ten levels
+
+
+def test_grown_trees_equal_plain_gini_trees():
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 6, size=(300, 2))
+    y = (rng.random(300) < 0.2 + 0.1 * x[:, 0]).astype(int)
+    times = rng.integers(0, 3, size=(2, 300))
+    grown = forests.grow(x.astype(np.uint8), y, times, np.ones(2), least=3, min_split=20, depth=4, tried=2, rng=rng)
+    for tree, taken in enumerate(times):
+        rows = np.repeat(np.arange(300), taken)
+        want = _gini_leaves(x[rows], y[rows], 4, 3, min_split=20)
+        assert grown.value[grown.leaves(x[rows], tree)] == pytest.approx(want)
+
+
+def test_a_fitted_forest_scores_as_its_trees(spark, data):
+    """The nodes that MLlib loads give every leaf's share and keep the limits."""
+    model = M.fit_pipeline(data[0], "random_forest", FEATURES, "y", {"n_estimators": 12, "max_depth": 5, "min_samples_leaf": 2, "min_samples_split": 30}, searched=True)
+    forest = M.classifier_of(model)
+    assert forest.getNumTrees == 12 and max(t.depth for t in forest.trees) <= 5 and len({t.toDebugString for t in forest.trees}) == 12
+    scored = M.score(model, data[0], keep=("y",))
+    means = {r["y"]: r["p"] for r in scored.groupBy("y").agg(F.avg("probability").alias("p")).collect()}
+    assert means[1] > means[0] + 0.1
+
+
 def test_nodes_below_the_split_limit_are_leaves(spark):
     rng = np.random.default_rng(2)
     x = rng.integers(0, 5, size=(200, 2)).astype(float)
