@@ -87,9 +87,17 @@ def balanced_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents labelled good and not toxic."""
+    """All documents labelled good and not toxic.
+
+    The ids' hashes are marked in a table of at most 2**20 words of 64 bits, which every
+    machine gets, so that hardly any other document's text is moved to be joined.
+    """
     good = labels.filter("quality = 1 and toxic = 0").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    place = F.xxhash64(F.col("doc_id").cast("string"))
+    word, bit = F.shiftrightunsigned(place, 44), F.pmod(place, F.lit(64)).cast("int")
+    marks = good.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(xxhash64(cast(doc_id as string)), 64)))")).alias("bits"))
+    likely = docs.withColumn("word", word).join(F.broadcast(marks), "word").filter(F.getbit("bits", bit) == 1)
+    return likely.select(*docs.columns).join(good.hint("merge"), "doc_id", "left_semi")
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str, lost: float = 0.005) -> DataFrame:
