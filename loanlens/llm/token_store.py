@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from itertools import count
 
@@ -36,14 +36,29 @@ SEGMENTS = pa.schema([("part", pa.int64()), ("first_in_part", pa.int64()), ("n_t
 DOCUMENTS = pa.schema([(c, pa.int64()) for c in ("part", "start_in_part", "doc_id", "n_tokens", "ids_crc32")])
 
 #: A space beside other white space: there the pieces between spaces don't encode on their own.
-_SPACES = re.compile(r" \s|\s ")
+#: The pattern starts with the space, which is found faster than either of two patterns.
+_SPACES = re.compile(r" (?:\s|(?<=\s ))")
 #: How byte-level BPE vocabularies split a text to words.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Their letter for each byte: printable ones stand for themselves, the others follow from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _LETTERS = dict(zip((b for b in range(256) if b not in _PRINTABLE), count(256)))
-#: Pieces and words whose ids a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Pieces, and as many words, whose ids a worker remembers before it starts anew.
+REMEMBERED = 500_000
+
+
+class Remembered(dict):
+    """Values that are found when first asked for; a full table starts anew."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[key] = self.find(key)
+        return found
 
 
 class Encoder:
@@ -60,38 +75,29 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.tokenize = self.tokenizer.model.tokenize
+        self.stored = {i: struct.pack("<I", i) for i in self.tokenizer.get_vocab().values()}
+        self.words = Remembered(self._word)
+        self.pieces = Remembered(self._piece)  # by their text after the space
 
     def _word(self, word: str) -> bytes:
-        if word not in self.words:
+        if word.isascii() and word.isprintable():  # only the space has another letter
+            letters = word.replace(" ", "Ġ")
+        else:
             letters = word.encode().decode("latin-1").translate(_LETTERS)
-            ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
-            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return self.words[word]
+        return b"".join([self.stored[t.id] for t in self.tokenize(letters)])
+
+    def _split(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, _WORDS.findall(text)))
 
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self.pieces) + len(self.words) > REMEMBERED:
-            self.pieces.clear()
-            self.words.clear()
-        for piece in pieces:
-            self.pieces[piece] = b"".join(map(self._word, _WORDS.findall(piece)))
+    def _piece(self, piece: str) -> bytes:
+        return self._word(" " + piece) if piece.isascii() and piece.isalpha() else self._split(" " + piece)
 
     def encode(self, text: str) -> bytes:
         if self.tokenizer.normalizer or _SPACES.search(text) or any(t in text for t in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *rest = text.split(" ")
-        rest = [*map(" ".__add__, rest)]
-        for new in ([first] if first not in self.pieces else [], list(set(rest).difference(self.pieces))):
-            if new:
-                self._learn(new)
-        try:
-            return b"".join(map(self.pieces.__getitem__, [first, *rest]))
-        except KeyError:  # forgotten while learning
-            self._learn([first])
-            start = self.pieces[first]
-            self._learn(list(set(rest)))
-            return start + b"".join(map(self.pieces.__getitem__, rest))
+        return self._split(first) + b"".join(map(self.pieces.__getitem__, rest))
 
 
 @lru_cache(maxsize=1)

@@ -58,8 +58,11 @@ class WaveletMatrix:
     @classmethod
     def build(cls, symbols: np.ndarray) -> "WaveletMatrix":
         rest, planes = np.asarray(symbols, np.uint32), []
-        for level in reversed(range(max(1, int(rest.max(initial=0)).bit_length()))):
-            bits = (rest >> np.uint32(level) & np.uint32(1)).astype(bool)
+        levels = max(1, int(rest.max(initial=0)).bit_length())
+        if levels <= 16:
+            rest = rest.astype(np.uint16)
+        for level in reversed(range(levels)):
+            bits = (rest & rest.dtype.type(1 << level)).astype(bool)
             planes.append(BitPlane.pack(bits))
             rest = np.concatenate((rest[~bits], rest[bits]))
         return cls(planes, len(rest))

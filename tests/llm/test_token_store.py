@@ -42,6 +42,18 @@ def test_added_tokens_keep_their_own_ids(tokenizer):
     assert tokenizer.token_to_id("<|end|>") in np.frombuffer(encode("a <|end|> b"), "<u4")
 
 
+def test_each_distinct_piece_is_encoded_once(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_store, "REMEMBERED", 4)
+    encoder, text = token_store.Encoder(tokenizer.to_str()), "the cat at the hat, a cat\tat it's é\x01 the "
+    asked, tokenize = [], encoder.tokenize
+    encoder.tokenize = lambda letters: asked.append(letters) or tokenize(letters)
+    assert encoder.encode("a cat cat cat") == np.array(tokenizer.encode("a cat cat cat").ids, "<u4").tobytes()
+    assert asked == ["a", "Ġcat"]
+    for _ in range(2):  # more pieces than it remembers
+        assert encoder.encode(text) == np.array(tokenizer.encode(text).ids, "<u4").tobytes()
+    assert len(encoder.pieces) <= 4 and len(encoder.words) <= 4
+
+
 def test_a_segment_tells_where_a_token_occurs(spark, docs, tokenizer):
     path = scratch_path(spark, "tokens")
     token_store.write_tokens(docs(["the a", "a the the"]), path, tokenizer.to_str(), end_id=2)
