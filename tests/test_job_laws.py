@@ -1,5 +1,7 @@
 """Laws of the end-to-end jobs on the smallest tables."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,19 @@ def test_compare_models_keeps_going_after_a_failure(spark, small_dir, tmp_path):
     assert rows["logistic_regression"]["rank"] == 1 and rows["logistic_regression"]["is_best"]
 
 
+def test_compared_models_train_side_by_side(spark, small_dir, prepared, monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+
+    def train(spark, prepared, ws, name, grid, k):
+        both.wait()  # passes only while the other model trains too
+        raise ValueError(name)
+
+    monkeypatch.setattr(modeling, "train_model_job", train)
+    models = ["decision_tree", "random_forest", "decision_tree"]
+    board = modeling.compare_models(spark, small_dir, models, skip_prep=True, workspace=prepared[0].root).collect()
+    assert sorted(r["error"] for r in board) == [f"ValueError: {m}" for m in sorted(models)]
+
+
 def test_run_record_appends(spark, prepared):
     ws, p = prepared
     a = modeling.record_run(spark, p, ws, "logistic_regression", grid={"C": [1.0]}, k=3).first()
